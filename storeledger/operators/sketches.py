@@ -1,0 +1,48 @@
+"""A count-min sketch of weighted item totals, built from DataFrame
+aggregations.
+
+The sketch is a ``depth`` x ``width`` table of counters: every item adds its
+weight to one counter per row, chosen by a seeded hash, and an item's
+estimate is the smallest of its ``depth`` counters. With non-negative weights
+an estimate never falls below the true total, and it exceeds it by more than
+``e / width`` of the grand total with probability at most ``exp(-depth)``.
+The counters are summed map-side before the shuffle, so a very frequent item
+costs no more than any other, and the finished sketch has at most
+``depth * width`` rows whatever the data size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_WIDTH = 1 << 14
+DEFAULT_DEPTH = 8
+DEFAULT_SEED = 1013
+
+
+def count_min_sketch(df: DataFrame, item: str, weight: str, width: int = DEFAULT_WIDTH,
+                     depth: int = DEFAULT_DEPTH, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Sketch counters ``_row, _bucket, _total`` of ``sum(weight)`` per item."""
+    rows = df.select(F.col(item).alias("_item"), F.col(weight).alias("_weight"),
+                     F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"))
+    bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("_row"), F.col("_item")), F.lit(width))
+    return (rows.withColumn("_bucket", bucket)
+            .groupBy("_row", "_bucket")
+            .agg(F.sum("_weight").alias("_total")))
+
+
+def sketch_estimates(items: DataFrame, item: str, sketch: DataFrame,
+                     width: int = DEFAULT_WIDTH, depth: int = DEFAULT_DEPTH,
+                     seed: int = DEFAULT_SEED) -> DataFrame:
+    """``item, estimate`` for each row of ``items`` (items missing from the
+    sketch's input estimate to 0 or to what collides with them)."""
+    probes = items.select(F.col(item).alias("_item"),
+                          F.explode(F.sequence(F.lit(0), F.lit(depth - 1))).alias("_row"))
+    probes = probes.withColumn(
+        "_bucket", F.pmod(F.xxhash64(F.lit(seed), F.col("_row"), F.col("_item")), F.lit(width)))
+    # The sketch holds at most depth * width rows: a bounded broadcast.
+    return (probes.join(F.broadcast(sketch), ["_row", "_bucket"], "left")
+            .groupBy("_item")
+            .agg(F.min(F.coalesce(F.col("_total"), F.lit(0))).alias("estimate"))
+            .withColumnRenamed("_item", item))

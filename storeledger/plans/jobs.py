@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.functions.text import accent_insensitive_key, legacy_collation_key
-from storeledger.operators import integrity
+from storeledger.operators import generate, integrity
 from storeledger.operators.dedupe import distinct_rows
+from storeledger.operators.generate import DEFAULT_SEED
 from storeledger.operators.keys import dense_keys
 from storeledger.operators.loaders import rejected_records
-from storeledger.plans import ingest, lookups, reports
+from storeledger.plans import approx, ingest, lookups, reports
 from storeledger.plans.model import Retail
 from storeledger.schema import FEEDS, SOURCE_SCHEMAS
 from storeledger.session import new_run_dir
@@ -276,3 +277,37 @@ def orders_of_customer(spark: SparkSession, source_dir: str,
                        customerid: int | None = 1) -> DataFrame:
     r = _retail(spark, source_dir)
     return lookups.orders_of_customer(r.orders, r.stores, customerid)
+
+
+# ---------------------------------------------------------- approximate ---
+
+def approx_distinct_buyers_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return approx.approx_distinct_buyers_by_store(r.orders, r.stores)
+
+
+def approx_age_quantiles_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return approx.approx_age_quantiles_by_store(r.orders, r.stores, r.customers)
+
+
+def approx_top_articles(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return approx.approx_top_articles(r.details, r.articles, k)
+
+
+# ----------------------------------------------------------- generation ---
+
+def generate_orders(spark: SparkSession, source_dir: str, n: int = 200,
+                    seed: int = DEFAULT_SEED) -> DataFrame:
+    """n seeded orders over the loaded stores and customers."""
+    r = _retail(spark, source_dir)
+    return generate.generate_orders(spark, r.stores, r.customers, n, seed)
+
+
+def generate_order_lines(spark: SparkSession, source_dir: str, n: int = 200,
+                         max_lines: int = 10, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Seeded lines for the n generated orders, over the loaded articles."""
+    r = _retail(spark, source_dir)
+    orders = generate.generate_orders(spark, r.stores, r.customers, n, seed)
+    return generate.generate_order_lines(orders, r.articles, max_lines, seed)
