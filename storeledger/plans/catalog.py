@@ -84,7 +84,9 @@ def append_batches(spark: SparkSession, batches: Iterable[DataFrame], path: str,
 def _marker_matches(spark: SparkSession, path: str, args: dict) -> bool:
     if not path_exists(spark, path):
         return False
-    found = spark.read.json(path).collect()
+    # A marker whose write was cut short reads as empty and does not match.
+    schema = ", ".join(f"{k} BIGINT" for k in args)
+    found = spark.read.schema(schema).json(path).collect()
     return bool(found) and all(found[0][k] == v for k, v in args.items())
 
 

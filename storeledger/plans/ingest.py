@@ -39,7 +39,8 @@ QUARANTINE = "quarantine"
 QUARANTINE_SCHEMA = "row_id BIGINT, reasons ARRAY<STRING>, record STRING, table_name STRING"
 
 
-def _reasons(*checks: tuple[Column, str]) -> Column:
+def reason_list(*checks: tuple[Column, str]) -> Column:
+    """The reasons whose condition holds, sorted, without nulls."""
     listed = F.array(*[F.when(cond, F.lit(reason)) for cond, reason in checks])
     return F.array_sort(F.array_compact(listed))
 
@@ -53,7 +54,7 @@ def checked_orders(orders: DataFrame, stores: DataFrame, customers: DataFrame) -
             .join(known_stores, store == F.col("_store_found"), "left")
             .join(known_customers, customer == F.col("_customer_found"), "left")
             .select("orderid", "store", "customer",
-                    _reasons((store.isNull(), "null:store"),
+                    reason_list((store.isNull(), "null:store"),
                              (store.isNotNull() & F.col("_store_found").isNull(), "missing:store"),
                              (customer.isNull(), "null:customer"),
                              (customer.isNotNull() & F.col("_customer_found").isNull(),
@@ -69,7 +70,7 @@ def checked_lines(lines: DataFrame, written_orders: DataFrame, articles: DataFra
             .join(known_orders, F.col("orderid") == F.col("_order_found"), "left")
             .join(known_articles, article == F.col("_article_found"), "left")
             .select("lineid", "orderid", "article", "amount",
-                    _reasons((article.isNull(), "null:article"),
+                    reason_list((article.isNull(), "null:article"),
                              (F.col("amount").isNull(), "null:amount"),
                              (F.col("_order_found").isNull(), "missing:order"),
                              (article.isNotNull() & F.col("_article_found").isNull(),

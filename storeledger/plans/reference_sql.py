@@ -15,11 +15,15 @@ _SQL_DIR = Path(__file__).with_name("sql")
 _PREFIX = "retail_model"
 
 
+def model_sql() -> str:
+    """The WITH clause defining the model's tables, to put before a SELECT."""
+    return (_SQL_DIR / f"{_PREFIX}.sql").read_text()
+
+
 def reference_sql(name: str) -> str:
     """The full statement for query ``name``: model prefix plus its SELECT."""
-    prefix = (_SQL_DIR / f"{_PREFIX}.sql").read_text()
     body = (_SQL_DIR / f"{name}.sql").read_text()
-    return f"{prefix}\n{body}"
+    return f"{model_sql()}\n{body}"
 
 
 def reference_queries() -> list[str]:
