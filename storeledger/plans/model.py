@@ -9,11 +9,14 @@ Every query works on these plans, never on collected data:
 * ``order_details``, the database view: one row per line of an existing
   order whose article is an accepted article.
 
-Stores and articles are dimension tables of bounded size; Spark broadcasts
-them when its size estimate is under ``spark.sql.autoBroadcastJoinThreshold``
-and falls back to a shuffle join otherwise. Customers grow with the orders
-and are always joined by shuffle; the shared house card's orders are split by
-adaptive skew-join handling, or pre-aggregated per buyer before the join.
+Stores and articles are dimension tables; each is counted once and marked
+for broadcast joins only when it is under a fixed row bound, so joining the
+lines to their articles never shuffles the lines by article (one article is
+on a large share of all lines). Above the bound they are joined by shuffle.
+Customers grow with the orders and get no hint: Spark joins them by shuffle
+once they pass its size threshold, the house card's many orders are split by
+adaptive skew-join handling, and reports reduce orders per buyer before the
+join where they can.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.operators.dedupe import distinct_rows
+from storeledger.operators.joins import broadcast_if_small
 from storeledger.operators.loaders import load_articles, load_customers, load_stores
 from storeledger.sources.tables import RetailSources
 
@@ -84,7 +88,7 @@ class Retail:
     # Loaded dimensions.
     @cached_property
     def stores(self) -> DataFrame:
-        return load_stores(self.shop_records)
+        return broadcast_if_small(load_stores(self.shop_records))
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -92,7 +96,7 @@ class Retail:
 
     @cached_property
     def articles(self) -> DataFrame:
-        return load_articles(self.article_records)
+        return broadcast_if_small(load_articles(self.article_records))
 
     @cached_property
     def details(self) -> DataFrame:
