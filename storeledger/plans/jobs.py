@@ -311,3 +311,24 @@ def generate_order_lines(spark: SparkSession, source_dir: str, n: int = 200,
     r = _retail(spark, source_dir)
     orders = generate.generate_orders(spark, r.stores, r.customers, n, seed)
     return generate.generate_order_lines(orders, r.articles, max_lines, seed)
+
+
+# ------------------------------------------------------- further reports ---
+
+def customer_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    return reports.customer_directory(_retail(spark, source_dir).customers)
+
+
+def store_article_units(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return reports.store_article_units(r.details, r.stores)
+
+
+def top_articles_by_store(spark: SparkSession, source_dir: str, k: int = 3) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return reports.top_articles_by_store(r.details, r.stores, r.articles, k)
+
+
+def article_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return reports.article_price_bands(r.details, r.articles)

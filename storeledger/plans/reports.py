@@ -234,3 +234,47 @@ def amount_histogram(lines: DataFrame) -> DataFrame:
     return (lines.groupBy("amount").agg(F.count(F.lit(1)).alias("line_count"))
             .select("amount", "line_count",
                     (F.col("line_count").cast("double") / total).alias("share")))
+
+
+# ------------------------------------------------------- further reports ---
+
+def customer_directory(customers: DataFrame) -> DataFrame:
+    """Every accepted customer, ``customerid, firstname, lastname, gender,
+    age``, by upper-cased last then first name without trailing blanks, then id."""
+    return (customers.orderBy(name_key(F.col("lastname")), name_key(F.col("firstname")),
+                              F.col("customerid"))
+            .select("customerid", "firstname", "lastname", "gender", "age"))
+
+
+def store_article_units(details: DataFrame, stores: DataFrame) -> DataFrame:
+    """``storeid, articleid, line_count, units, cart_value`` per store and
+    article over the order detail rows of accepted stores."""
+    per_pair = cart_totals(details, ["store", "articleid"])
+    return (per_pair.join(stores.select("storeid"), F.col("store") == F.col("storeid"))
+            .select("storeid", "articleid", "line_count", "units", "cart_value"))
+
+
+def top_articles_by_store(details: DataFrame, stores: DataFrame, articles: DataFrame,
+                          k: int = 3) -> DataFrame:
+    """``storeid, rank, articleid, name, units``: each store's k articles with
+    the most units, ties by articleid. The window runs over per-store
+    totals, at most one row per article in each store."""
+    totals = store_article_units(details, stores)
+    in_store = Window.partitionBy("storeid").orderBy(F.col("units").desc(), F.col("articleid"))
+    ranked = totals.select("storeid", "articleid", "units",
+                           F.row_number().over(in_store).alias("rank"))
+    return (ranked.filter(F.col("rank") <= k)
+            .join(articles.select("articleid", "name"), "articleid")
+            .select("storeid", "rank", "articleid", "name", "units"))
+
+
+def article_price_bands(details: DataFrame, articles: DataFrame) -> DataFrame:
+    """``price, article_count, line_count, units`` per whole-SEK price: how
+    many accepted articles carry it and how much of them was bought."""
+    stock = articles.groupBy("price").agg(F.count(F.lit(1)).alias("article_count"))
+    bought = details.groupBy("price").agg(F.count(F.lit(1)).alias("line_count"),
+                                          _units().alias("units"))
+    return (stock.join(bought, "price", "left")
+            .select("price", "article_count",
+                    F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
+                    F.coalesce(F.col("units"), F.lit(0)).alias("units")))

@@ -17,7 +17,7 @@ from storeledger.schema import SOURCE_SCHEMAS
 from tests.conftest import normalize, rows_of
 
 ORDERED = {"store_directory", "avg_age_by_store", "customer_count_by_store",
-           "shopping_cart", "top_articles_by_units"}
+           "shopping_cart", "top_articles_by_units", "customer_directory"}
 # Queries whose job lives outside the batch jobs module.
 OTHER_JOBS = {"table_write_read"}
 
