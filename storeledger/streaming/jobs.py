@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.functions.numbers import rounded_mean
+from storeledger.operators.joins import broadcast_if_small
 from storeledger.operators.loaders import load_customers, rejected_records
 from storeledger.plans.ingest import reason_list
 from storeledger.plans.model import order_details
 from storeledger.schema import PURCHASE_LINES, PURCHASES, SHOPPER_RECORDS
+from storeledger.session import shared_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -40,6 +42,19 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .parquet(folder))
 
 
+def reference(df: DataFrame, small: bool = False) -> DataFrame:
+    """A fixed table the stream joins in every micro-batch, computed once.
+
+    The table is checkpointed to the shared folder before the stream starts,
+    so micro-batches read the finished rows instead of re-running its
+    deduplication and loading; small tables are then marked for broadcast
+    behind the usual row-count check.
+    """
+    shared_dir(df.sparkSession)
+    done = df.checkpoint(eager=True)
+    return broadcast_if_small(done) if small else done
+
+
 def _use_disk_state(spark: SparkSession) -> None:
     current = spark.conf.get(_STATE_PROVIDER, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
@@ -68,7 +83,8 @@ def stream_order_count_by_store(spark: SparkSession, orders_folder: str, stores:
     """Per-store order count (orders with a buyer), kept up to date as
     orders arrive; returns ``storeid, name, customer_count``."""
     orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
-    counts = (orders.join(stores.select("storeid", "name"), F.col("store") == F.col("storeid"))
+    stores = reference(stores.select("storeid", "name"), small=True)
+    counts = (orders.join(stores, F.col("store") == F.col("storeid"))
               .groupBy("storeid", "name")
               .agg(F.count("customer").alias("customer_count")))
     result = f"{work_dir}/order_count_by_store"
@@ -82,10 +98,11 @@ def stream_avg_age_by_store(spark: SparkSession, orders_folder: str, stores: Dat
     """Order-weighted mean buyer age per store, kept up to date as orders
     arrive; returns ``storeid, name, avg_age``."""
     orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
+    stores = reference(stores.select("storeid", "name"), small=True)
+    ages = reference(customers.select("customerid", "age"))
     sums = (orders
-            .join(stores.select("storeid", "name"), F.col("store") == F.col("storeid"))
-            .join(customers.select("customerid", "age"),
-                  F.col("customer") == F.col("customerid"))
+            .join(stores, F.col("store") == F.col("storeid"))
+            .join(ages, F.col("customer") == F.col("customerid"))
             .groupBy("storeid", "name")
             .agg(F.sum(F.col("age").cast("long")).alias("age_total"),
                  F.count(F.lit(1)).alias("order_count")))
@@ -102,9 +119,10 @@ def stream_units_by_article(spark: SparkSession, lines_folder: str, orders: Data
     """Lines and units per article over lines of existing orders, kept up to
     date as lines arrive; returns ``articleid, name, line_count, units``."""
     lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
-    order_ids = orders.select(F.col("orderid").alias("_order")).distinct()
+    order_ids = reference(orders.select(F.col("orderid").alias("_order")).distinct())
+    names = reference(articles.select("articleid", "name"), small=True)
     totals = (lines.join(order_ids, F.col("orderid") == F.col("_order"), "left_semi")
-              .join(articles.select("articleid", "name"), F.col("article") == F.col("articleid"))
+              .join(names, F.col("article") == F.col("articleid"))
               .groupBy("articleid", "name")
               .agg(F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("_units")))
     result_rows = totals.select("articleid", "name", "line_count",
@@ -135,7 +153,7 @@ def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder:
     """
     orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
     lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
-    details = order_details(orders, lines, articles)
+    details = order_details(orders, lines, reference(articles, small=True))
     result = f"{work_dir}/order_details"
     _run(spark, details.writeStream.format("parquet").option("path", result)
          .outputMode("append"), work_dir, "order_details")
@@ -157,8 +175,9 @@ def stream_line_validation(spark: SparkSession, lines_folder: str, orders: DataF
     with their reasons to the quarantine table. Returns every distinct line
     with ``reasons`` (empty for a valid line)."""
     lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
-    order_ids = orders.select(F.col("orderid").alias("_order_found")).distinct()
-    article_ids = articles.select(F.col("articleid").alias("_article_found"))
+    order_ids = reference(orders.select(F.col("orderid").alias("_order_found")).distinct())
+    article_ids = reference(articles.select(F.col("articleid").alias("_article_found")),
+                            small=True)
     article = F.col("article")
     checked = (lines
                .join(order_ids, F.col("orderid") == F.col("_order_found"), "left")
