@@ -17,8 +17,15 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows."""
-    if df.limit(max_rows + 1).count() <= max_rows:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
+                       bounded_by: DataFrame | None = None) -> DataFrame:
+    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
+
+    ``bounded_by`` is a table with at least as many rows as ``df`` (such as
+    the raw feed a dimension is loaded from); counting it instead avoids
+    running ``df``'s own plan just for the check.
+    """
+    counted = df if bounded_by is None else bounded_by
+    if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df

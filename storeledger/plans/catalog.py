@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from storeledger.operators.dedupe import distinct_rows
 from storeledger.operators.generate import DEFAULT_SEED, generate_order_lines, generate_orders
 from storeledger.operators.loaders import load_articles, load_customers, load_stores, rejected_records
-from storeledger.schema import PURCHASES, TABLE_KEYS, TABLE_ORDER, VIEW_NAME
+from storeledger.schema import PURCHASES, TABLE_KEYS, TABLE_ORDER, TABLE_SCHEMAS, VIEW_NAME
 from storeledger.session import new_run_dir, path_exists
 from storeledger.sources.tables import RetailSources, read_source
 
@@ -94,12 +94,35 @@ def _write_marker(spark: SparkSession, path: str, args: dict) -> None:
     spark.createDataFrame([args]).coalesce(1).write.mode("overwrite").json(path)
 
 
+def create_tables(spark: SparkSession, root: str, database: str) -> None:
+    """Create the database and its five typed tables, stored under ``root``.
+
+    Tables already registered are kept; a table whose folder already holds
+    data reads that data with the declared schema.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    for table in TABLE_ORDER:
+        name = f"{database}.{table}"
+        if not spark.catalog.tableExists(name):
+            spark.catalog.createTable(name, path=f"{root}/{table}", source="parquet",
+                                      schema=TABLE_SCHEMAS[table])
+
+
+def table_columns(spark: SparkSession, database: str) -> DataFrame:
+    """``table_name, position, column_name, data_type`` of the five tables,
+    read from the catalog."""
+    rows = [(table, position, column.name, column.dataType)
+            for table in TABLE_ORDER
+            for position, column in enumerate(spark.catalog.listColumns(f"{database}.{table}"), 1)]
+    return spark.createDataFrame(
+        rows, "table_name STRING, position INT, column_name STRING, data_type STRING")
+
+
 def register_database(spark: SparkSession, root: str, database: str) -> None:
     """Register the stored tables of ``root`` and define the view; writes nothing."""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    create_tables(spark, root, database)
     for table in TABLE_ORDER:
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{table} "
-                  f"USING parquet LOCATION '{root}/{table}'")
+        spark.catalog.refreshTable(f"{database}.{table}")
     spark.sql(f"""
         CREATE OR REPLACE VIEW {database}.{VIEW_NAME} AS
         SELECT o.orderid, o.store, o.customer, l.ordersarticlesid, l.`order`, l.article,
@@ -136,6 +159,8 @@ def bootstrap(spark: SparkSession, feeds: RetailSources, root: str, n: int = 200
         register_database(spark, root, database)
         return spark.read.parquet(f"{complete}/summary")
 
+    create_tables(spark, root, database)
+
     def stored(table: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{table}")
 

@@ -9,8 +9,9 @@ Every query works on these plans, never on collected data:
 * ``order_details``, the database view: one row per line of an existing
   order whose article is an accepted article.
 
-Stores and articles are dimension tables; each is counted once and marked
-for broadcast joins only when it is under a fixed row bound, so joining the
+Stores and articles are dimension tables; each raw feed is counted once
+(loading only removes rows, so its count bounds the table) and the table is
+marked for broadcast joins only when that count is under a fixed bound, so joining the
 lines to their articles never shuffles the lines by article (one article is
 on a large share of all lines). Above the bound they are joined by shuffle.
 Customers grow with the orders and get no hint: Spark joins them by shuffle
@@ -88,7 +89,8 @@ class Retail:
     # Loaded dimensions.
     @cached_property
     def stores(self) -> DataFrame:
-        return broadcast_if_small(load_stores(self.shop_records))
+        return broadcast_if_small(load_stores(self.shop_records),
+                                  bounded_by=self.sources.shop_records)
 
     @cached_property
     def customers(self) -> DataFrame:
@@ -96,7 +98,8 @@ class Retail:
 
     @cached_property
     def articles(self) -> DataFrame:
-        return broadcast_if_small(load_articles(self.article_records))
+        return broadcast_if_small(load_articles(self.article_records),
+                                  bounded_by=self.sources.article_records)
 
     @cached_property
     def details(self) -> DataFrame:

@@ -84,3 +84,14 @@ def test_reopen_registers_without_writing(spark, small_dir, tmp_path):
         assert counts[table] == ("table", rows)
     assert counts["order_details"][0] == "view"
     assert counts["order_details"][1] == summary["order_lines"]
+
+
+def test_create_tables_declares_typed_columns(spark, tmp_path):
+    catalog.create_tables(spark, str(tmp_path / "db"), "typed_only")
+    columns = [tuple(r) for r in catalog.table_columns(spark, "typed_only").collect()]
+    assert len(columns) == 18
+    assert ("customers", 5, "age", "tinyint") in columns
+    assert ("articles", 3, "price", "tinyint") in columns
+    assert ("order_lines", 2, "order", "bigint") in columns
+    assert ("order_lines", 4, "amount", "int") in columns
+    assert spark.table("typed_only.orders").count() == 0
