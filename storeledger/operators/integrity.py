@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.operators.joins import unknown_ids
 from storeledger.operators.loaders import domain_violations
 from storeledger.schema import FEEDS, SOURCE_KEYS
 
@@ -72,14 +73,12 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     source tables. Any parent row counts, accepted or not."""
     frames = []
     for child, column, parent in REFERENCES:
-        parent_ids = tables[parent].select(F.col(SOURCE_KEYS[parent]).alias("_parent")).distinct()
         refs = tables[child].filter(F.col(column).isNotNull())
-        # Find the few unknown ids among the distinct referenced ones first,
+        # The few unknown ids are found among distinct referenced ones first,
         # so a very frequent (and valid) id never meets a join on its own.
-        missing = (refs.select(F.col(column).alias("_missing")).distinct()
-                   .join(parent_ids, F.col("_missing") == F.col("_parent"), "left_anti"))
+        missing = unknown_ids(refs, column, tables[parent], SOURCE_KEYS[parent])
         frames.append(
-            refs.join(missing, F.col(column) == F.col("_missing"), "left_semi")
+            refs.join(missing, F.col(column) == F.col("_unknown"), "left_semi")
             .select(F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"),
                     F.col(SOURCE_KEYS[child]).alias("row_id"),
                     F.col(column).alias("missing_id")))

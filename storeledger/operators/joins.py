@@ -1,4 +1,5 @@
-"""Size-checked broadcasting of dimension tables.
+"""Join helpers: size-checked broadcasting of dimension tables, and the
+search for unknown references among distinct ids.
 
 A broadcast copies a table to every executor, so it is only safe for a
 table whose size is known to be small. ``broadcast_if_small`` counts the
@@ -29,3 +30,17 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
     if counted.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def unknown_ids(refs: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
+    """Distinct non-null values of ``refs[column]`` that are not ``known[key]``,
+    as a one-column table ``_unknown``.
+
+    Distinct ids are compared first, so a value on a large share of the rows
+    (a house card, a popular article) is one row here, and the result is
+    usually small enough to be broadcast to the row-level check.
+    """
+    referenced = (refs.filter(F.col(column).isNotNull())
+                  .select(F.col(column).alias("_unknown")).distinct())
+    return referenced.join(known.select(F.col(key).alias("_known")),
+                           F.col("_unknown") == F.col("_known"), "left_anti")

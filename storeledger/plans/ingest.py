@@ -23,6 +23,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storeledger.operators.joins import unknown_ids
 from storeledger.operators.loaders import rejected_records
 from storeledger.plans.model import Retail, order_details
 from storeledger.schema import TABLE_ORDER, VIEW_NAME
@@ -45,36 +46,42 @@ def reason_list(*checks: tuple[Column, str]) -> Column:
     return F.array_sort(F.array_compact(listed))
 
 
+def _flag(rows: DataFrame, column: str, unknown: DataFrame, flag: str) -> DataFrame:
+    marked = unknown.withColumn(flag, F.lit(True))
+    return (rows.join(marked, F.col(column) == F.col("_unknown"), "left")
+            .drop("_unknown")
+            .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+
+
 def checked_orders(orders: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
     """Distinct orders with ``reasons``, empty for an order that is written."""
-    known_stores = stores.select(F.col("storeid").alias("_store_found"))
-    known_customers = customers.select(F.col("customerid").alias("_customer_found"))
     store, customer = F.col("store"), F.col("customer")
-    return (orders
-            .join(known_stores, store == F.col("_store_found"), "left")
-            .join(known_customers, customer == F.col("_customer_found"), "left")
-            .select("orderid", "store", "customer",
-                    reason_list((store.isNull(), "null:store"),
-                             (store.isNotNull() & F.col("_store_found").isNull(), "missing:store"),
-                             (customer.isNull(), "null:customer"),
-                             (customer.isNotNull() & F.col("_customer_found").isNull(),
-                              "missing:customer")).alias("reasons")))
+    flagged = _flag(orders, "store", unknown_ids(orders, "store", stores, "storeid"),
+                    "_store_unknown")
+    flagged = _flag(flagged, "customer",
+                    unknown_ids(orders, "customer", customers, "customerid"),
+                    "_customer_unknown")
+    return flagged.select(
+        "orderid", "store", "customer",
+        reason_list((store.isNull(), "null:store"),
+                    (F.col("_store_unknown"), "missing:store"),
+                    (customer.isNull(), "null:customer"),
+                    (F.col("_customer_unknown"), "missing:customer")).alias("reasons"))
 
 
 def checked_lines(lines: DataFrame, written_orders: DataFrame, articles: DataFrame) -> DataFrame:
     """Distinct lines with ``reasons``, empty for a line that is written."""
-    known_orders = written_orders.select(F.col("orderid").alias("_order_found"))
-    known_articles = articles.select(F.col("articleid").alias("_article_found"))
     article = F.col("article")
-    return (lines
-            .join(known_orders, F.col("orderid") == F.col("_order_found"), "left")
-            .join(known_articles, article == F.col("_article_found"), "left")
-            .select("lineid", "orderid", "article", "amount",
-                    reason_list((article.isNull(), "null:article"),
-                             (F.col("amount").isNull(), "null:amount"),
-                             (F.col("_order_found").isNull(), "missing:order"),
-                             (article.isNotNull() & F.col("_article_found").isNull(),
-                              "missing:article")).alias("reasons")))
+    flagged = _flag(lines, "orderid", unknown_ids(lines, "orderid", written_orders, "orderid"),
+                    "_order_unknown")
+    flagged = _flag(flagged, "article",
+                    unknown_ids(lines, "article", articles, "articleid"), "_article_unknown")
+    return flagged.select(
+        "lineid", "orderid", "article", "amount",
+        reason_list((article.isNull(), "null:article"),
+                    (F.col("amount").isNull(), "null:amount"),
+                    (F.col("orderid").isNull() | F.col("_order_unknown"), "missing:order"),
+                    (F.col("_article_unknown"), "missing:article")).alias("reasons"))
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
