@@ -9,8 +9,8 @@ Three orders are offered for names:
   Algorithm's root table at primary strength, trailing blanks removed, so
   case and accents do not matter.
 * ``legacy_collation_key``: the order of the general-purpose case-insensitive
-  collation of the three-byte UTF-8 character set in MySQL 8, which the
-  original database used: each letter weighs as its unaccented upper-case base
+  collation of the three-byte UTF-8 character set in MySQL 8, for lists that
+  must match databases sorted that way: each letter weighs as its unaccented upper-case base
   letter, except letters without a canonical decomposition (such as Æ, Ø, Ð,
   Þ, Œ, Ł), which keep their own upper-case weight; ß weighs as S; trailing
   blanks are ignored.
