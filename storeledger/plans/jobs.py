@@ -332,3 +332,8 @@ def top_articles_by_store(spark: SparkSession, source_dir: str, k: int = 3) -> D
 def article_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _retail(spark, source_dir)
     return reports.article_price_bands(r.details, r.articles)
+
+
+def repeat_buyer_share_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return reports.repeat_buyer_share_by_store(r.orders, r.stores)

@@ -278,3 +278,18 @@ def article_price_bands(details: DataFrame, articles: DataFrame) -> DataFrame:
             .select("price", "article_count",
                     F.coalesce(F.col("line_count"), F.lit(0)).alias("line_count"),
                     F.coalesce(F.col("units"), F.lit(0)).alias("units")))
+
+
+def repeat_buyer_share_by_store(orders: DataFrame, stores: DataFrame) -> DataFrame:
+    """``storeid, name, buyer_count, repeat_buyers, repeat_share``: of each
+    store's distinct non-null buyers, how many placed two or more orders
+    there. Orders are counted per (store, buyer) map-side first, so a buyer
+    with very many orders is one row after the first shuffle."""
+    per_buyer = (orders.filter(F.col("customer").isNotNull())
+                 .groupBy("store", "customer").agg(F.count(F.lit(1)).alias("_orders")))
+    per_store = per_buyer.groupBy("store").agg(
+        F.count(F.lit(1)).alias("buyer_count"),
+        F.count(F.when(F.col("_orders") >= 2, F.lit(1))).alias("repeat_buyers"))
+    return (per_store.join(stores, F.col("store") == F.col("storeid"))
+            .select("storeid", "name", "buyer_count", "repeat_buyers",
+                    (F.col("repeat_buyers") / F.col("buyer_count")).alias("repeat_share")))
