@@ -28,6 +28,8 @@ from storeledger.session import new_run_dir, path_exists
 from storeledger.sources.tables import RetailSources, read_source
 
 DEFAULT_DATABASE = "retail"
+# Order id column of the stored fact tables.
+ORDER_KEYS = {"orders": "orderid", "order_lines": "order"}
 
 
 # ------------------------------------------------------------ tables ---
@@ -183,7 +185,12 @@ def bootstrap(spark: SparkSession, feeds: RetailSources, root: str, n: int = 200
         done = f"{root}/_done/{table}"
         if _marker_matches(spark, done, args):
             continue
-        build().write.mode("overwrite").parquet(f"{root}/{table}")
+        rows = build()
+        if table in ORDER_KEYS:
+            # Sorted by order id within each file, so row-group statistics
+            # let lookups by order skip most of a file.
+            rows = rows.sortWithinPartitions(ORDER_KEYS[table])
+        rows.write.mode("overwrite").parquet(f"{root}/{table}")
         _write_marker(spark, done, args)
 
     register_database(spark, root, database)

@@ -130,7 +130,10 @@ def ingest_retail_dataset(spark: SparkSession, retail: Retail, target_dir: str)
 
     orders = checked_orders(retail.orders, written["stores"], written["customers"])
     orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
-    written["orders"] = write(_accepted(orders).drop("reasons"), "orders")
+    # Facts are stored sorted by order id within each file, so the Parquet
+    # row-group statistics let a lookup by order skip most of a file.
+    written["orders"] = write(_accepted(orders).drop("reasons").sortWithinPartitions("orderid"),
+                              "orders")
     quarantine(_quarantined(orders, "purchases", "orderid"))
     orders.unpersist()
 
@@ -139,7 +142,7 @@ def ingest_retail_dataset(spark: SparkSession, retail: Retail, target_dir: str)
     typed_lines = _accepted(lines).select(
         F.col("lineid").alias("ordersarticlesid"), F.col("orderid").alias("order"),
         "article", "amount")
-    written["order_lines"] = write(typed_lines, "order_lines")
+    written["order_lines"] = write(typed_lines.sortWithinPartitions("order"), "order_lines")
     quarantine(_quarantined(lines, "purchase_lines", "lineid"))
     lines.unpersist()
 
