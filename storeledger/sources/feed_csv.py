@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from storeledger.schema import SOURCE_SCHEMAS
+
 # A null marker that cannot occur in a feed, so that empty fields stay "".
 _NO_NULL_TEXT = "\u0000"
 
@@ -56,3 +58,12 @@ def read_feed_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> Data
     numbered = rows.join(offsets, ["_file", "_block"])
     line_no = F.col("_before") + (F.col("_seq") - F.col("_first")) + F.lit(1)
     return numbered.select(line_no.cast("long").alias("line_no"), *fields)
+
+
+def read_feed_records(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """Records of a feed file in the raw table's form: ``rec_no`` is the
+    record's position in the feed, the fields bind by position to the feed's
+    columns (for example ``name, street_address`` for stores)."""
+    fields = [f.name for f in SOURCE_SCHEMAS[feed].fields if f.name != "rec_no"]
+    lines = read_feed_csv(spark, path, fields)
+    return lines.select(F.col("line_no").alias("rec_no"), *fields)

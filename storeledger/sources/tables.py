@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from storeledger.schema import SOURCE_SCHEMAS
+from storeledger.sources.feed_csv import read_feed_records
 
 
 def read_source(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -32,5 +33,17 @@ class RetailSources:
     def read(cls, spark: SparkSession, source_dir: str) -> "RetailSources":
         return cls(**{name: read_source(spark, source_dir, name) for name in SOURCE_SCHEMAS})
 
+    @classmethod
+    def from_feed_files(cls, spark: SparkSession, shops: str, shoppers: str, articles: str,
+                        facts_dir: str) -> "RetailSources":
+        """Feeds from delimited feed files (records keyed by their position)
+        and the two fact tables from ``facts_dir``."""
+        return cls(
+            shop_records=read_feed_records(spark, shops, "shop_records"),
+            shopper_records=read_feed_records(spark, shoppers, "shopper_records"),
+            article_records=read_feed_records(spark, articles, "article_records"),
+            purchases=read_source(spark, facts_dir, "purchases"),
+            purchase_lines=read_source(spark, facts_dir, "purchase_lines"))
+
     def table(self, name: str) -> DataFrame:
         return getattr(self, name)
