@@ -62,3 +62,20 @@ def test_generation_is_repeatable_and_independent_of_partitioning(spark, small_d
     assert abs(ones - 0.6) < 5 * (0.24 / len(lines)) ** 0.5
     other = generate_orders(spark, retail.stores, retail.customers, n=3000, seed=6).collect()
     assert sorted(other) != orders
+
+
+def test_generated_draws_are_uniform(spark, small_dir):
+    retail = Retail.read(spark, small_dir)
+    n = 4000
+    orders = generate_orders(spark, retail.stores, retail.customers, n=n, seed=9)
+    lines = generate_order_lines(orders, retail.articles, max_lines=10, seed=9)
+    per_store = [r[1] for r in orders.groupBy("store").count().collect()]
+    stores = retail.stores.count()
+    p = 1 / stores
+    assert len(per_store) == stores
+    assert all(abs(c - n * p) <= 5 * (n * p * (1 - p)) ** 0.5 for c in per_store)
+    total = lines.count()
+    articles = retail.articles.count()
+    q = 1 / articles
+    per_article = [r[1] for r in lines.groupBy("article").count().collect()]
+    assert all(abs(c - total * q) <= 5 * (total * q * (1 - q)) ** 0.5 for c in per_article)
