@@ -79,3 +79,22 @@ def test_generated_draws_are_uniform(spark, small_dir):
     q = 1 / articles
     per_article = [r[1] for r in lines.groupBy("article").count().collect()]
     assert all(abs(c - total * q) <= 5 * (total * q * (1 - q)) ** 0.5 for c in per_article)
+
+
+def test_feed_scan_numbers_lines_across_splits_of_one_file(spark, tmp_path):
+    # Made-up feed of 20,000 records, read in many small input splits.
+    path = tmp_path / "big.csv"
+    with path.open("w", encoding="utf-8") as out:
+        out.write("a,b\n")
+        for i in range(1, 20_001):
+            out.write(f'"name {i}, x","{i}"\n')
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        scanned = read_feed_csv(spark, str(path), ["a", "b"])
+        assert scanned.rdd.getNumPartitions() > 5
+        rows = scanned.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert len(rows) == 20_000
+    assert all(int(r.b) == r.line_no and r.a == f"name {r.line_no}, x" for r in rows)
