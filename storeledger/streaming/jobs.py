@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,9 +164,12 @@ def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder:
 def _split_writer(accepted_path: str, quarantine_path: str,
                   split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
     def write(batch: DataFrame, batch_id: int) -> None:
+        # Two writes read the micro-batch; keep it so its plan runs once.
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         good, bad = split(batch)
         good.write.mode("overwrite").parquet(f"{accepted_path}/batch_id={batch_id}")
         bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
+        batch.unpersist()
     return write
 
 
