@@ -11,9 +11,10 @@ Every query works on these plans, never on collected data:
 
 Stores and articles are dimension tables; each raw feed is counted once
 (loading only removes rows, so its count bounds the table) and the table is
-marked for broadcast joins only when that count is under a fixed bound, so joining the
-lines to their articles never shuffles the lines by article (one article is
-on a large share of all lines). Above the bound they are joined by shuffle.
+marked for broadcast joins only when that count is under a fixed bound, so
+joining the lines to their articles never shuffles the lines by article (one
+article is on a large share of all lines). Above the bound they are joined
+by shuffle.
 Customers grow with the orders and get no hint: Spark joins them by shuffle
 once they pass its size threshold, the house card's many orders are split by
 adaptive skew-join handling, and reports reduce orders per buyer before the

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from storeledger.operators.generate import generate_order_lines, generate_orders
@@ -98,3 +100,13 @@ def test_feed_scan_numbers_lines_across_splits_of_one_file(spark, tmp_path):
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert len(rows) == 20_000
     assert all(int(r.b) == r.line_no and r.a == f"name {r.line_no}, x" for r in rows)
+
+
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(min_value=-10**12, max_value=10**12), min_size=1, max_size=300),
+       st.integers(min_value=1, max_value=7))
+def test_dense_keys_on_generated_ids(spark, values, partitions):
+    distinct = sorted(set(values))
+    df = spark.createDataFrame([(v,) for v in distinct], "k long")
+    keyed = dense_keys(df, ["k"], "key", partitions=partitions).orderBy("k").collect()
+    assert [(r.k, r.key) for r in keyed] == [(v, i) for i, v in enumerate(distinct, 1)]
