@@ -33,6 +33,7 @@ from storeledger.session import shared_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
@@ -60,6 +61,7 @@ def _use_disk_state(spark: SparkSession) -> None:
     current = spark.conf.get(_STATE_PROVIDER, None)
     if not current or current.endswith("HDFSBackedStateStoreProvider"):
         spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
+        spark.conf.set(_CHANGELOG, "true")
 
 
 def _run(spark: SparkSession, writer, work_dir: str, name: str) -> None:
