@@ -166,9 +166,9 @@ def bootstrap(spark: SparkSession, feeds: RetailSources, root: str, n: int = 200
     def stored(table: str) -> DataFrame:
         return spark.read.parquet(f"{root}/{table}")
 
-    shop = distinct_rows(feeds.shop_records, ["rec_no"])
-    shopper = distinct_rows(feeds.shopper_records, ["rec_no"])
-    art = distinct_rows(feeds.article_records, ["rec_no"])
+    shop = distinct_rows(feeds.shop_records)
+    shopper = distinct_rows(feeds.shopper_records)
+    art = distinct_rows(feeds.article_records)
     builders = {
         "stores": lambda: load_stores(shop),
         "customers": lambda: load_customers(shopper),

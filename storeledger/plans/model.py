@@ -2,9 +2,10 @@
 
 Every query works on these plans, never on collected data:
 
-* feeds and facts without their re-delivered exact copies; the fact tables
-  are shuffled by ``orderid`` while copies are removed, so the join of orders
-  and lines, and per-order windows and aggregates, reuse that partitioning;
+* feeds and facts without their re-delivered exact copies, removed map-side
+  first (see ``operators.dedupe``); the join of orders and lines shuffles the
+  distinct rows by ``orderid``, and per-order windows and aggregates reuse
+  that partitioning;
 * stores, customers and articles as the loaders accept them;
 * ``order_details``, the database view: one row per line of an existing
   order whose article is an accepted article.
@@ -67,25 +68,25 @@ class Retail:
     # Raw tables without exact copies.
     @cached_property
     def shop_records(self) -> DataFrame:
-        return distinct_rows(self.sources.shop_records, ["rec_no"])
+        return distinct_rows(self.sources.shop_records)
 
     @cached_property
     def shopper_records(self) -> DataFrame:
-        return distinct_rows(self.sources.shopper_records, ["rec_no"])
+        return distinct_rows(self.sources.shopper_records)
 
     @cached_property
     def article_records(self) -> DataFrame:
-        return distinct_rows(self.sources.article_records, ["rec_no"])
+        return distinct_rows(self.sources.article_records)
 
     @cached_property
     def orders(self) -> DataFrame:
-        """Distinct purchases rows, hash-partitioned by orderid."""
-        return distinct_rows(self.sources.purchases, ["orderid"])
+        """Distinct purchases rows."""
+        return distinct_rows(self.sources.purchases)
 
     @cached_property
     def lines(self) -> DataFrame:
-        """Distinct purchase_lines rows, hash-partitioned by orderid."""
-        return distinct_rows(self.sources.purchase_lines, ["orderid"])
+        """Distinct purchase_lines rows."""
+        return distinct_rows(self.sources.purchase_lines)
 
     # Loaded dimensions.
     @cached_property

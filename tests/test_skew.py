@@ -76,3 +76,20 @@ def test_reports_reduce_orders_per_buyer_before_the_join(spark):
     join_at = plan.index("Join")
     assert "keys=[store" in plan[join_at:]
     assert sum(r.order_count for r in totals.collect()) == 30_000
+
+
+def test_copies_collapse_before_the_shuffle(spark):
+    from storeledger.operators.dedupe import distinct_rows
+
+    # Made-up lines: one row delivered 10,000 times among 10,000 others.
+    copies = spark.range(10_000).select(F.lit(7).alias("lineid"), F.lit(1).alias("orderid"))
+    others = spark.range(10_000).select((F.col("id") + 100).alias("lineid"),
+                                        (F.col("id") % 500).alias("orderid"))
+    deduped = distinct_rows(copies.unionByName(others))
+    printed = io.StringIO()
+    with contextlib.redirect_stdout(printed):
+        deduped.explain()
+    plan = printed.getvalue()
+    below_exchange = plan[plan.index("Exchange hashpartitioning(lineid"):]
+    assert "HashAggregate" in below_exchange
+    assert deduped.count() == 10_001
