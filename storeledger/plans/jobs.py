@@ -260,7 +260,8 @@ def shopping_cart(spark: SparkSession, source_dir: str, orderid: int | None = 1)
 
 
 def all_shopping_carts(spark: SparkSession, source_dir: str) -> DataFrame:
-    return lookups.all_shopping_carts(_retail(spark, source_dir).details)
+    r = _retail(spark, source_dir)
+    return lookups.all_shopping_carts(r.details, r.sources.purchase_lines)
 
 
 def article_prices_batch(spark: SparkSession, source_dir: str) -> DataFrame:
