@@ -50,11 +50,12 @@ def parse_price(raw: Column) -> Column:
     return F.when(text.rlike(_DECIMAL), _in_tinyint(value))
 
 
-def rounded_mean(total: Column, count: Column) -> Column:
-    """total / count as DECIMAL(7,4), rounded half up (away from zero).
+def rounded_mean(total: Column, count: Column, precision: int = 7) -> Column:
+    """total / count as DECIMAL(precision, 4), rounded half up (away from zero).
 
     The quotient is formed in 18-digit decimal arithmetic from exact integer
-    sums, then rounded once to four places; null when count is 0.
+    sums, then rounded once to four places; null when count is 0. The default
+    precision fits means of one-byte values such as ages.
     """
     quotient = total.cast("decimal(20,0)") / count.cast("decimal(20,0)")
-    return F.when(count > 0, quotient.cast("decimal(7,4)"))
+    return F.when(count > 0, quotient.cast(f"decimal({precision},4)"))

@@ -338,3 +338,8 @@ def article_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
 def repeat_buyer_share_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _retail(spark, source_dir)
     return reports.repeat_buyer_share_by_store(r.orders, r.stores)
+
+
+def basket_size_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return reports.basket_size_by_store(r.orders, r.lines, r.stores)

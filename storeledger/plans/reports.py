@@ -293,3 +293,24 @@ def repeat_buyer_share_by_store(orders: DataFrame, stores: DataFrame) -> DataFra
     return (per_store.join(stores, F.col("store") == F.col("storeid"))
             .select("storeid", "name", "buyer_count", "repeat_buyers",
                     (F.col("repeat_buyers") / F.col("buyer_count")).alias("repeat_share")))
+
+
+def basket_size_by_store(orders: DataFrame, lines: DataFrame, stores: DataFrame) -> DataFrame:
+    """``storeid, name, order_count, line_count, mean_lines, max_lines`` per
+    accepted store with orders: lines per order (any article, orders without
+    lines counted as 0), their mean rounded half up to four places and the
+    largest basket. Lines are counted per order map-side first; the mean is a
+    DECIMAL(22,4), wide enough for any basket size."""
+    sizes = lines.groupBy("orderid").agg(F.count(F.lit(1)).alias("_lines"))
+    per_order = (orders.select("orderid", "store").join(sizes, "orderid", "left")
+                 .select("store", F.coalesce(F.col("_lines"), F.lit(0)).alias("_lines")))
+    per_store = per_order.groupBy("store").agg(
+        F.count(F.lit(1)).alias("order_count"),
+        F.sum("_lines").alias("line_count"),
+        F.max("_lines").alias("max_lines"))
+    return (per_store.join(stores, F.col("store") == F.col("storeid"))
+            .select("storeid", "name", "order_count",
+                    F.col("line_count").cast("long").alias("line_count"),
+                    rounded_mean(F.col("line_count"), F.col("order_count"), precision=22)
+                    .alias("mean_lines"),
+                    F.col("max_lines").cast("long").alias("max_lines")))
