@@ -65,9 +65,17 @@ FEED_RULES: dict[str, tuple[FieldRule, ...]] = {
 }
 
 
-def record_accepted(feed: str) -> Column:
-    """True when every field of a ``feed`` record keeps its rule."""
+# Column that feed records read from files carry: false for a record with
+# more fields than its feed has.
+FIELDS_OK = "fields_ok"
+
+
+def record_accepted(feed: str, records: DataFrame | None = None) -> Column:
+    """True when every field of a ``feed`` record keeps its rule (and, for
+    records read from a feed file, the record has no extra fields)."""
     ok = F.lit(True)
+    if records is not None and FIELDS_OK in records.columns:
+        ok = F.col(FIELDS_OK)
     for rule in FEED_RULES[feed]:
         ok = ok & rule.holds()
     return ok
@@ -93,11 +101,12 @@ def rejected_records(records: DataFrame, feed: str) -> DataFrame:
     ``reasons`` lists ``domain:<column>`` for each broken field, sorted;
     ``record`` is the raw record as JSON.
     """
-    reasons = F.array_sort(F.array_compact(F.array(*[
-        F.when(~rule.holds(), F.lit(f"domain:{rule.column}"))
-        for rule in FEED_RULES[feed]
-    ])))
-    return (records.filter(~record_accepted(feed))
+    checks = [F.when(~rule.holds(), F.lit(f"domain:{rule.column}"))
+              for rule in FEED_RULES[feed]]
+    if FIELDS_OK in records.columns:
+        checks.append(F.when(~F.col(FIELDS_OK), F.lit("record:too_many_fields")))
+    reasons = F.array_sort(F.array_compact(F.array(*checks)))
+    return (records.filter(~record_accepted(feed, records))
             .select(F.lit(feed).alias("table_name"),
                     F.col("rec_no").alias("row_id"),
                     reasons.alias("reasons"),
@@ -106,14 +115,14 @@ def rejected_records(records: DataFrame, feed: str) -> DataFrame:
 
 def load_stores(shop_records: DataFrame) -> DataFrame:
     """Accepted store records as ``storeid, name, address``."""
-    return (shop_records.filter(record_accepted("shop_records"))
+    return (shop_records.filter(record_accepted("shop_records", shop_records))
             .select(F.col("rec_no").alias("storeid"), "name",
                     F.col("street_address").alias("address")))
 
 
 def load_customers(shopper_records: DataFrame) -> DataFrame:
     """Accepted customer records as ``customerid, firstname, lastname, gender, age``."""
-    return (shopper_records.filter(record_accepted("shopper_records"))
+    return (shopper_records.filter(record_accepted("shopper_records", shopper_records))
             .select(F.col("rec_no").alias("customerid"),
                     F.col("first_name").alias("firstname"),
                     F.col("last_name").alias("lastname"),
@@ -123,6 +132,6 @@ def load_customers(shopper_records: DataFrame) -> DataFrame:
 
 def load_articles(article_records: DataFrame) -> DataFrame:
     """Accepted article records as ``articleid, name, price`` (whole SEK)."""
-    return (article_records.filter(record_accepted("article_records"))
+    return (article_records.filter(record_accepted("article_records", article_records))
             .select(F.col("rec_no").alias("articleid"), "name",
                     parse_price(F.col("price")).alias("price")))

@@ -25,11 +25,21 @@ from storeledger.schema import SOURCE_SCHEMAS
 
 # A null marker that cannot occur in a feed, so that empty fields stay "".
 _NO_NULL_TEXT = "\u0000"
+# Column in which the reader keeps the text of a malformed record.
+_MALFORMED = "_malformed"
 
 
-def read_feed_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> DataFrame:
-    """Rows ``line_no, *fields`` of the feed at ``path``, all fields as text."""
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields])
+def read_feed_csv(spark: SparkSession, path: str, fields: Sequence[str],
+                  flag_long_records: bool = False) -> DataFrame:
+    """Rows ``line_no, *fields`` of the feed at ``path``, all fields as text.
+
+    With ``flag_long_records``, a boolean ``fields_ok`` column is added; it is
+    false for a record with more fields than ``fields`` (or otherwise
+    malformed while its last field is present). Short records stay ok here:
+    their missing fields are nulls.
+    """
+    columns = list(fields) + ([_MALFORMED] if flag_long_records else [])
+    schema = T.StructType([T.StructField(f, T.StringType()) for f in columns])
     scanned = (
         spark.read.schema(schema)
         .option("header", True)
@@ -38,12 +48,13 @@ def read_feed_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> Data
         .option("nullValue", _NO_NULL_TEXT)
         .option("emptyValue", "")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", _MALFORMED)
         .csv(path)
     )
     # The sequence id must be taken directly on the scan: it numbers rows in
     # read order within each task, and each split is read contiguously.
     rows = scanned.select(
-        *fields,
+        *columns,
         F.col("_metadata.file_path").alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
@@ -57,13 +68,19 @@ def read_feed_csv(spark: SparkSession, path: str, fields: Sequence[str]) -> Data
         F.coalesce(F.sum("_rows").over(in_feed_order), F.lit(0)).alias("_before"))
     numbered = rows.join(offsets, ["_file", "_block"])
     line_no = F.col("_before") + (F.col("_seq") - F.col("_first")) + F.lit(1)
-    return numbered.select(line_no.cast("long").alias("line_no"), *fields)
+    if not flag_long_records:
+        return numbered.select(line_no.cast("long").alias("line_no"), *fields)
+    fields_ok = F.col(_MALFORMED).isNull() | F.col(fields[-1]).isNull()
+    return numbered.select(line_no.cast("long").alias("line_no"), *fields,
+                           fields_ok.alias("fields_ok"))
 
 
 def read_feed_records(spark: SparkSession, path: str, feed: str) -> DataFrame:
     """Records of a feed file in the raw table's form: ``rec_no`` is the
     record's position in the feed, the fields bind by position to the feed's
-    columns (for example ``name, street_address`` for stores)."""
+    columns (for example ``name, street_address`` for stores), and
+    ``fields_ok`` is false for a record with too many fields, which the
+    loaders refuse."""
     fields = [f.name for f in SOURCE_SCHEMAS[feed].fields if f.name != "rec_no"]
-    lines = read_feed_csv(spark, path, fields)
-    return lines.select(F.col("line_no").alias("rec_no"), *fields)
+    lines = read_feed_csv(spark, path, fields, flag_long_records=True)
+    return lines.select(F.col("line_no").alias("rec_no"), *fields, "fields_ok")

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 from collections import Counter
 
+from storeledger.operators.loaders import rejected_records
 from storeledger.plans import catalog
 from storeledger.plans.model import Retail
 from storeledger.sources.tables import RetailSources
@@ -13,7 +14,7 @@ from tests.conftest import rows_of
 # Made-up feed files: a header with other names, quoted fields with commas
 # and doubled quotes, an empty field, a short record, accents and blanks.
 SHOPS = ('store,street address\n"Zest","1 Quay"\n"apple, the","2 ""Mill"""\n'
-         '"Apple  ",""\n"Banana"\n')
+         '"Apple  ",""\n"Banana"\n"Extra","9 Road","surplus"\n')
 SHOPPERS = ('first_name,last_name,gender,age\n"Ann","O\'Neil","F","20"\n'
             '"Bo","De Vries","M","060"\n"Cy","Lind","M"\n"Åsa","Berg","f","127"\n')
 ARTICLES = 'name,price (sek)\n"Tea, Iced","65.70"\n"foil","44.50"\n"Bad","127.50"\n'
@@ -35,6 +36,9 @@ def test_feed_files_load_like_tables(spark, tmp_path, small_dir):
     assert sorted(rows_of(retail.customers)) == [
         (1, "Ann", "O'Neil", "F", 20), (2, "Bo", "De Vries", "M", 60), (4, "Åsa", "Berg", "f", 127)]
     assert sorted(rows_of(retail.articles)) == [(1, "Tea, Iced", 66), (2, "foil", 45)]
+    refused = {(r.row_id, tuple(r.reasons))
+               for r in rejected_records(retail.shop_records, "shop_records").collect()}
+    assert refused == {(4, ("domain:street_address",)), (5, ("record:too_many_fields",))}
 
 
 def test_bootstrap_from_feed_files(spark, tmp_path, small_dir):
