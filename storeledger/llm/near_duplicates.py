@@ -174,23 +174,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
          .select("a", "b").write.parquet(f"{run}/{name}"))
         return spark.read.parquet(f"{run}/{name}")
 
-    def undecided(links: DataFrame) -> DataFrame:
-        """Members of the buckets that still hold several components."""
+    def undecided(links: DataFrame, smallest: int) -> DataFrame:
+        """Members of the buckets of at least ``smallest`` sets that still hold
+        several components, each bucket with one member to compare with."""
         parts = connected_components(links)
-        named = buckets.where("members > 2").join(parts, buckets.id == parts.node, "left").select(
+        named = buckets.where(F.col("members") >= smallest).join(parts, buckets.id == parts.node, "left").select(
             "key", "id", "members", F.coalesce("component", "id").alias("component"))
-        mixed = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"),
-                                         F.min_by("id", F.xxhash64("key", "id")).alias("hub")).where("x != y")
+        one = F.min_by(F.struct("id", "component"), F.xxhash64("key", "id"))
+        mixed = named.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y"), one.alias("hub")).where("x != y")
         return named.join(mixed.select("key", "hub"), "key")
 
-    # Each member with its bucket's smallest id, then with another one of its
-    # bucket, which differs from band to band.
-    links = confirmed(buckets.where("id != hub").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct(), False, "first")
-    rest = undecided(links)
-    more = confirmed(rest.where("id != hub").select(F.greatest("id", "hub").alias("a"), F.least("id", "hub").alias("b")).distinct(),
-                     False, "second")
-    links = links.union(more)
-    rest = undecided(links).join(sketches, "id")
+    # Each set with the smallest id it meets; then with one member of each of its
+    # buckets, another in every band, unless they are already connected.
+    links = confirmed(buckets.where("id != hub").groupBy("id").agg(F.min("hub").alias("b")).withColumnRenamed("id", "a"), False, "first")
+    rest = undecided(links, 2).where("component != hub.component")
+    links = links.union(confirmed(
+        rest.select(F.greatest("id", "hub.id").alias("a"), F.least("id", "hub.id").alias("b")).distinct(), False, "second"))
+    rest = undecided(links, 3).join(sketches, "id")
     links = links.union(confirmed(_across(rest, percent), True, "third"))
 
     parts = connected_components(links)
