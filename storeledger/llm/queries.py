@@ -3,13 +3,19 @@ folder of source tables for each."""
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import mixing, toxicity, url_filter
+from storeledger.llm import embedding_duplicates, maxent_lm, mixing, packing, page_text, toxicity, url_filter
 from storeledger.llm import near_duplicates as near
 from storeledger.llm import quality_rules as quality
 
+#: In the folder that TOKENIZER_DIR names.
+VOCABULARY = "byte_bpe_50k.tiktoken"
+
 
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share 85% of their three-word shingles."""
@@ -43,3 +49,34 @@ def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words each document gives to a mixture of all sources."""
     mixed = mixing.mix_sources(spark.read.parquet(f"{source_dir}/documents.parquet"))
     return mixed.withColumn("taken", F.col("copies") * F.col("size")).select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def page_main_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every crawled page and its length."""
+    texts = page_text.page_texts(spark.read.parquet(f"{source_dir}/pages.parquet"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of embeddings with a cosine of 0.9 or more."""
+    return embedding_duplicates.near_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's pieces in training sequences, with a checksum of their ids."""
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    return checked_pieces(packing.pack_documents(docs, Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY))
+
+
+def checked_pieces(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with the number and the CRC-32 of their ids in place of the ids."""
+    return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The log10 probability of every document; one in seven is not learnt from."""
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 2
+    docs = spark.read.parquet(f"{source_dir}/documents.parquet")
+    model, counts = maxent_lm.train(docs.where(~held_out))
+    return maxent_lm.score_texts(docs, model, counts).withColumn("held_out", held_out)
