@@ -38,9 +38,10 @@ _START = _OUTCOMES
 CLASS_ROWS, MEMBER_ROWS = 1 << 13, 1 << 16
 #: Words whose counts every task has at hand; the counts of others are joined.
 AT_HAND = 1 << 18
-BATCH = 4096
+BATCH = 8192
 RATE, CALM = 0.15, 4.0
 _LOG = np.log(10)
+_ONES = np.ones(MEMBERS, dtype=np.float32)
 
 
 def word_keys(piece: Piece) -> np.ndarray:
@@ -128,8 +129,9 @@ def _log_softmax(table: np.ndarray, rows: np.ndarray) -> np.ndarray:
     total = table[rows[:, 0]]
     for i in range(1, rows.shape[1]):
         total += table[rows[:, i]]
-    total -= total.max(axis=1, keepdims=True)
-    return total - np.log(np.exp(total).sum(axis=1, keepdims=True))
+    # The sums start from log frequencies and stay far from overflow.
+    total -= np.log(np.exp(total) @ _ONES)[:, None]
+    return total
 
 
 def _follow(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, right: np.ndarray) -> None:

@@ -117,6 +117,12 @@ def passes(policy: Policy, rules: tuple[Rule, ...] = RULES) -> Column:
     return F.col("failures").bitwiseAND(F.lit(mask(policy, rules))) == 0
 
 
+def keep_passing(docs: DataFrame, policy: Policy = STANDARD, rules: tuple[Rule, ...] = RULES) -> DataFrame:
+    """The rows of ``docs``, unchanged, that a policy keeps."""
+    whole = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("document"), "text")
+    return ledger(whole, rules, keep=("document",)).where(passes(policy, rules)).select("document.*")
+
+
 def ablation(entries: DataFrame, policy: Policy, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """What each rule of a policy does: ``(version, rule, failed, only)``.
 

@@ -41,8 +41,8 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out)
     model = toxicity.train(toxicity.labelled_texts(docs, labels))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.5).cast("int").alias("predicted"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
 def source_mixture(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,11 +65,7 @@ def near_duplicate_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's pieces in training sequences, with a checksum of their ids."""
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
-    return checked_pieces(packing.pack_documents(docs, Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY))
-
-
-def checked_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the number and the CRC-32 of their ids in place of the ids."""
+    pieces = packing.pack_documents(docs, Path(os.environ["TOKENIZER_DIR"]) / VOCABULARY)
     return pieces.select("doc_id", "start", (F.length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
 

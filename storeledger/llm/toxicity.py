@@ -23,7 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storeledger.llm.words import Piece, mix, pieces
@@ -187,22 +187,22 @@ def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(slope / spread), float(centre - w[1] / slope * spread)
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """``docs`` with ``toxicity``, from 0 to 1, judged by the column ``text`` alone.
+def toxicity(spark: SparkSession, model: ToxicityModel | None, text: str = "text") -> Column:
+    """The toxicity of a text column, from 0 to 1.
 
     A null or blank text has no evidence either way. Without a model every text
-    scores 0. Other columns pass through; repeated rows are scored each.
+    scores 0.
     """
     if model is None:
-        return docs.withColumn("toxicity", F.lit(0.0))
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+        return F.lit(0.0)
+    shared = spark.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         found = [shared.value.evidence(piece) for piece in pieces(texts)]
         return pa.array(shared.value.probability(np.concatenate(found) if found else np.zeros(0)))
 
-    return docs.withColumn("toxicity", score("text"))
+    return score(F.col(f"`{text}`"))
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
