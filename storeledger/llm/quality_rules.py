@@ -17,6 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from storeledger.session import new_run_dir
+
 WINDOW = 5
 _BLANKS = r"[ \t-\r]"
 _NOT_BLANK = r"[^ \t-\r]"
@@ -104,12 +106,19 @@ def measure(docs: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_i
 
 def ledger(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
            keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """:func:`measure` with ``failures``, a long with a bit for each failed rule."""
+    """:func:`measure` with ``failures``, a long with a bit for each failed rule.
+
+    The entries are stored in the session's shared folder and read from there.
+    A policy's filter then looks at stored bits; on the bare expressions it would
+    be pushed below the measuring and repeat it.
+    """
     bits = [F.when(F.expr(rule.fails), F.lit(1 << i)).otherwise(F.lit(0)).cast("long") for i, rule in enumerate(rules)]
     failures = bits[0]
     for bit in bits[1:]:
         failures = failures.bitwiseOR(bit)
-    return measure(docs, text, keep).withColumn("failures", failures)
+    path = f"{new_run_dir(docs.sparkSession, 'ledger')}/entries"
+    measure(docs, text, keep).withColumn("failures", failures).write.parquet(path)
+    return docs.sparkSession.read.parquet(path)
 
 
 def passes(policy: Policy, rules: tuple[Rule, ...] = RULES) -> Column:
