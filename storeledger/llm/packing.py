@@ -42,12 +42,12 @@ def _encoder(ranks: bytes) -> tiktoken.Encoding:
 
 def _tokenize(ranks, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks.value).encode_to_numpy
+        encode = _encoder(ranks.value).encode_ordinary
         for batch in batches:
             rows, sizes, starts, ids, held = [], [], [], [], 0
             texts = batch.column(1)
             for i in range(len(texts)):
-                tokens = np.append(encode(texts[i].as_py() or "", disallowed_special=()), END).astype("<u4")
+                tokens = np.array([*encode(texts[i].as_py() or ""), END], dtype="<u4")
                 for start in range(0, len(tokens), window):
                     rows.append(i)
                     sizes.append(len(tokens))
