@@ -19,7 +19,7 @@ from storeledger.session import new_run_dir
 def drop_toxic(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Reject documents that are likelier toxic than not, as the labelled ones are."""
     labels = spark.read.parquet(f"{source_dir}/labels.parquet")
-    model = toxicity.train(toxicity.labelled_texts(docs, labels))
+    model = toxicity.train(docs, labels)
     return docs.where(toxicity.toxicity(spark, model) < 0.5)
 
 

@@ -5,8 +5,10 @@ set serve twice: groups of them form the band keys that bring similar sets
 together, and all of them are folded into a parity bitmap (an odd sketch). The
 number of ones in the XOR of two bitmaps estimates how many samples differ, and
 does so most precisely for similar sets, so it discards nearly all chance
-meetings before any full set is read. What passes is confirmed on the full
-sets.
+meetings before any full set is read. The set itself is folded in the same way.
+That XOR never has more ones than the sets have different shingles, so it rules
+out pairs just below the threshold for certain; it is sharp for all but very long
+texts. What passes is confirmed on the full sets.
 
 Texts with equal sets are one class from the start and only the class's
 smallest id goes on, so thousands of copies cost one row. Sets that share a
@@ -22,7 +24,7 @@ from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.llm.components import connected_components
@@ -32,7 +34,7 @@ from storeledger.session import new_run_dir
 SAMPLES = 128
 BANDS, BAND_ROWS = 25, 5
 SKETCH_BITS = 512
-SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
+PARITY_BITS = 1024
 BLOCK_ROWS = 256
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
@@ -76,7 +78,8 @@ def _signatures(size: int):
                 ids = batch.column(0).slice(piece.first, len(counts))
                 full = np.flatnonzero(counts)
                 begin = (np.cumsum(counts) - counts)[full]
-                columns = [np.zeros(len(counts), dtype=np.uint64) for _ in range(2 + len(SKETCH))]
+                columns = [np.zeros(len(counts), dtype=np.uint64) for _ in range(2)]
+                marks = np.zeros((len(counts), (SKETCH_BITS + PARITY_BITS) // 64), dtype=np.uint64)
                 keys = np.zeros((len(full), BANDS), dtype=np.uint64)
                 if len(full):
                     columns[0][full] = np.add.reduceat(shingles * _PLACES[8], begin)
@@ -89,22 +92,24 @@ def _signatures(size: int):
                     for b in range(BANDS):
                         rows = values[:, b * BAND_ROWS:(b + 1) * BAND_ROWS]
                         keys[:, b] = mix((rows * _PLACES[10:10 + BAND_ROWS]).sum(axis=1, dtype=np.uint64) + _SEEDS[b])
-                    for name, column in enumerate(_fold(values).T):
-                        columns[2 + name][full] = column
+                    texts = np.repeat(np.arange(len(full)), counts[full])
+                    folded = [_fold(values.ravel(), np.repeat(np.arange(len(full)), SAMPLES), len(full), SKETCH_BITS),
+                              _fold(shingles, texts, len(full), PARITY_BITS)]
+                    marks[full] = np.concatenate(folded, axis=1)
                 bounds = np.concatenate(([0], np.cumsum(np.where(counts > 0, BANDS, 0)))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [ids, pa.array(counts), *(pa.array(c.view(np.int64)) for c in columns),
+                     pa.ListArray.from_arrays(pa.array(np.arange(len(counts) + 1, dtype=np.int32) * marks.shape[1]), pa.array(marks.ravel().view(np.int64))),
                      pa.ListArray.from_arrays(pa.array(bounds), pa.array(keys.ravel().view(np.int64)))],
-                    names=["id", "n", "set_a", "set_b", *SKETCH, "bands"])
+                    names=["id", "n", "set_a", "set_b", "marks", "bands"])
     return run
 
 
-def _fold(values: np.ndarray) -> np.ndarray:
-    """Odd sketches of rows of samples: each sample flips one bit."""
-    at = (values >> np.uint64(20)) % np.uint64(SKETCH_BITS)
-    flat = (at + np.arange(len(values), dtype=np.uint64)[:, None] * np.uint64(SKETCH_BITS)).ravel()
-    odd = np.bincount(flat.astype(np.int64), minlength=len(values) * SKETCH_BITS) & 1
-    return np.packbits(odd.astype(np.uint8).reshape(len(values), SKETCH_BITS), axis=1).view(np.uint64)
+def _fold(values: np.ndarray, owner: np.ndarray, owners: int, bits: int) -> np.ndarray:
+    """Odd sketches: every value flips one bit of its owner's bitmap."""
+    at = ((values >> np.uint64(20)) % np.uint64(bits)).astype(np.int64) + owner * bits
+    odd = np.bincount(at, minlength=owners * bits) & 1
+    return np.packbits(odd.astype(np.uint8).reshape(owners, bits), axis=1).view(np.uint64)
 
 
 def _sets(size: int):
@@ -144,8 +149,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     spark = docs.sparkSession
     run = new_run_dir(spark, "near-duplicates")
     source = docs.select(F.col(f"`{doc_id}`").cast("long").alias("id"), F.col(f"`{text}`").alias("text")).where("id is not null")
-    marks = ", ".join(f"{c} long" for c in ["id", "n", "set_a", "set_b", *SKETCH])
-    source.mapInArrow(_signatures(size), f"{marks}, bands array<long>").write.parquet(f"{run}/signatures")
+    source.mapInArrow(_signatures(size), "id long, n long, set_a long, set_b long, marks array<long>, bands array<long>").write.parquet(f"{run}/signatures")
     signed = spark.read.parquet(f"{run}/signatures")
 
     same = ["n", "set_a", "set_b"]
@@ -160,7 +164,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     met = spark.read.parquet(f"{run}/met")
     source.join(met, "id", "left_semi").mapInArrow(_sets(size), "id long, shingles array<long>").write.parquet(f"{run}/sets")
     sets = spark.read.parquet(f"{run}/sets")
-    sketches = firsts.join(met, "id", "left_semi").select("id", *SKETCH)
+    sketches = firsts.join(met, "id", "left_semi").select("id", "n", "marks")
 
     def confirmed(pairs: DataFrame, sketched: bool, name: str) -> DataFrame:
         """The pairs ``(a, b)`` that are links, by sketch and then by set."""
@@ -200,9 +204,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
             .select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")))
 
 
-def _alike(percent: int):
-    ones = sum((F.bit_count(F.col(f"a_{s}").bitwiseXOR(F.col(f"b_{s}"))) for s in SKETCH), F.lit(0))
-    return ones <= most_different_bits(percent / 100)
+def _alike(percent: int) -> Column:
+    """Whether the sets of ``a`` and ``b`` may be similar enough, by their bitmaps."""
+    ones = lambda places: sum((F.bit_count(F.get("a_marks", F.lit(i)).bitwiseXOR(F.get("b_marks", F.lit(i)))) for i in places), F.lit(0))
+    sketch, parity = range(SKETCH_BITS // 64), range(SKETCH_BITS // 64, (SKETCH_BITS + PARITY_BITS) // 64)
+    different = (F.col("a_n") + F.col("b_n")) * (100 - percent)
+    return (ones(sketch) <= most_different_bits(percent / 100)) & (ones(parity) * (100 + percent) <= different)
 
 
 def _across(rest: DataFrame, percent: int) -> DataFrame:
@@ -218,7 +225,7 @@ def _across(rest: DataFrame, percent: int) -> DataFrame:
         side = dealt.withColumn("other", F.explode(F.sequence(first, last)))
         low, high = ("block", "other") if x == "a" else ("other", "block")
         sides.append(side.select("key", F.col(low).alias("low"), F.col(high).alias("high"), F.col("id").alias(x),
-                                 F.col("component").alias(f"{x}_component"), *(F.col(s).alias(f"{x}_{s}") for s in SKETCH)))
+                                 F.col("component").alias(f"{x}_component"), F.col("n").alias(f"{x}_n"), F.col("marks").alias(f"{x}_marks")))
     a, b = sides
     met = a.join(b, ["key", "low", "high"]).where("a_component != b_component").where("low != high or a < b").where(_alike(percent))
     return met.select("a", "b").distinct()

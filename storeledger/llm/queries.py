@@ -40,7 +40,7 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
     docs = spark.read.parquet(f"{source_dir}/documents.parquet").select("doc_id", "text")
     labels = spark.read.parquet(f"{source_dir}/labels.parquet").where(~held_out)
-    model = toxicity.train(toxicity.labelled_texts(docs, labels))
+    model = toxicity.train(docs, labels)
     scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity(spark, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 

@@ -4,8 +4,8 @@ One model learns from labelled toxic texts, one from labelled ordinary texts. A
 text's evidence is the difference of its two log-likelihoods per word. Both
 models count contexts instead of occurrences, in the Kneser-Ney way: a word
 counts once for each different word before it, a pair of words once for each
-different word before the pair, so a text copied a thousand times says no more
-than once. Pairs fall back to words, and words to one distribution counted over
+different word before the pair, and only where a text first uses it. So neither a
+text copied a thousand times nor one that repeats itself says more than once. Pairs fall back to words, and words to one distribution counted over
 both classes. So does an expression whose counts in the two classes could differ
 by chance or differ little; it then says nothing for either class. Nor does one
 that ordinary texts use more: clean words around an insult don't excuse it. A
@@ -33,9 +33,9 @@ DISCOUNT = 0.75
 #: Labelled texts of each class that a model learns from.
 MAX_TEXTS = 5000
 #: Standard deviations by which an expression's counts must differ from chance.
-CLEAR = 5.0
+CLEAR = 4.0
 #: Times that it must be likelier in toxic texts than in ordinary ones.
-APART = 2.0
+APART = 4.0
 _START = np.uint64(1)
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
@@ -54,11 +54,12 @@ def _shifted(piece: Piece, words: np.ndarray, by: int) -> np.ndarray:
 def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         toxic = np.asarray(batch.column(0))
-        for piece in pieces(batch.column(1)):
+        for piece in pieces(batch.column(1), bare=True):
             words = piece.hashes()
             classes = np.repeat(toxic[piece.first:piece.first + len(piece.counts)], piece.counts)
             columns = [_shifted(piece, words, 2), _shifted(piece, words, 1), words] if len(words) else [words] * 3
-            yield pa.RecordBatch.from_arrays([pa.array(classes), *(pa.array(c.view(np.int64)) for c in columns)],
+            _, once = np.unique(mix(words + piece.text_index().astype(np.uint64) * _PAIR), return_index=True)
+            yield pa.RecordBatch.from_arrays([pa.array(classes[once]), *(pa.array(c[once].view(np.int64)) for c in columns)],
                                              names=["toxic", "earlier", "before", "word"])
 
 
@@ -106,24 +107,27 @@ def _scale(evidence: np.ndarray) -> np.ndarray:
     return np.arcsinh(evidence * 1000)
 
 
-def train(texts: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicityModel | None:
-    """Learn from ``(text, toxic)`` rows; None if a class has no text.
+def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> ToxicityModel | None:
+    """Learn from documents with labels; None if a class has none.
 
-    ``toxic`` is 1 or 0; other rows are ignored. Up to about ``max_texts`` texts
-    of each class are used, chosen by a hash of the text; one in four of them
-    sets the curve, the others are counted.
+    ``labels`` says by ``doc_id`` whether a document is ``toxic``, 1 or 0; other
+    rows are ignored. Up to about ``max_texts`` labels of each class are used,
+    chosen by a hash of the id; one in four of them sets the curve, the others
+    are counted.
     """
-    spark = texts.sparkSession
+    spark = docs.sparkSession
     run = new_run_dir(spark, "toxicity")
-    texts.where("toxic in (0, 1) and text is not null").select(F.col("toxic").cast("int").alias("toxic"), "text",
-                                                              F.pmod(F.xxhash64("text"), F.lit(1 << 20)).alias("draw")).write.parquet(f"{run}/labelled")
-    labelled = spark.read.parquet(f"{run}/labelled")
-    sizes = dict(labelled.groupBy("toxic").count().collect())
+    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
+    sizes = dict(known.groupBy("toxic").count().collect())
     if len(sizes) < 2:
         return None
-    part = F.col("draw") / F.when(F.col("toxic") == 1, min(1, max_texts / sizes[1])).otherwise(min(1, max_texts / sizes[0])) / (1 << 20)
-    chosen = labelled.withColumn("part", part).where("part < 1")
-    counted, rest = chosen.where("part < 0.75"), chosen.where("part >= 0.75")
+    share = F.when(F.col("toxic") == 1, min(1, max_texts / sizes[1])).otherwise(min(1, max_texts / sizes[0]))
+    part = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / (1 << 20) / share
+    # About 2 * max_texts short rows, however many labels there are.
+    chosen = F.broadcast(known.withColumn("part", part).where("part < 1"))
+    docs.select("doc_id", "text").where("text is not null").join(chosen, "doc_id").select("toxic", "text", "part").write.parquet(f"{run}/labelled")
+    labelled = spark.read.parquet(f"{run}/labelled")
+    counted, rest = labelled.where("part < 0.75"), labelled.where("part >= 0.75")
 
     triples = (counted.select("toxic", "text").mapInArrow(_contexts, "toxic int, earlier long, before long, word long")
                .groupBy("earlier", "before", "word").agg(F.max(1 - F.col("toxic")).alias("n0"), F.max("toxic").alias("n1")))
@@ -161,7 +165,7 @@ def _model(pairs: DataFrame) -> ToxicityModel:
 def _evidence(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for piece in pieces(batch.column(1)):
+            for piece in pieces(batch.column(1), bare=True):
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(piece.first, len(piece.counts)), pa.array(shared.value.evidence(piece))], names=["toxic", "evidence"])
     return run
@@ -199,13 +203,7 @@ def toxicity(spark: SparkSession, model: ToxicityModel | None, text: str = "text
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        found = [shared.value.evidence(piece) for piece in pieces(texts)]
+        found = [shared.value.evidence(piece) for piece in pieces(texts, bare=True)]
         return pa.array(shared.value.probability(np.concatenate(found) if found else np.zeros(0)))
 
     return score(F.col(f"`{text}`"))
-
-
-def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The ``(text, toxic)`` rows of labelled documents."""
-    known = labels.where("toxic in (0, 1) and doc_id is not null").select("doc_id", "toxic")
-    return docs.select("doc_id", "text").join(known, "doc_id").select("text", "toxic")

@@ -83,9 +83,11 @@ class Piece:
         return np.repeat(np.arange(len(self.counts)), self.counts)
 
 
-def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
+def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES, bare: bool = False) -> Iterator[Piece]:
     """Split a column of texts into pieces of about ``piece_bytes``.
 
+    With ``bare``, ASCII punctuation separates words as blanks do.
+
     A null text counts as empty. A text longer than a piece is a piece.
     """
     texts = texts.cast(pa.large_binary()).fill_null(b"")
@@ -98,13 +100,15 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[Piece]:
     while lo < len(texts):
         hi = int(np.searchsorted(offsets, offsets[lo] + piece_bytes, "right")) - 1
         hi = min(max(hi, lo + 1), len(texts))
-        yield _piece(lo, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo])
+        yield _piece(lo, data[offsets[lo]:offsets[hi]], offsets[lo:hi + 1] - offsets[lo], bare)
         lo = hi
 
 
-def _piece(first: int, data: np.ndarray, bounds: np.ndarray) -> Piece:
+def _piece(first: int, data: np.ndarray, bounds: np.ndarray, bare: bool) -> Piece:
     data = data + ((data - np.uint8(65)) < 26).view(np.uint8) * np.uint8(32)
     blank = (data == 32) | ((data - np.uint8(9)) < 5)
+    if bare:
+        blank |= ((data - np.uint8(97)) >= 26) & ((data - np.uint8(48)) >= 10) & (data < 128)
     begins, stops = ~blank, ~blank
     begins[1:] &= blank[:-1]
     stops[:-1] &= blank[1:]
