@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from storeledger.schema import TINYINT_MAX, TINYINT_MIN
 
-_WHOLE = r"^-?[0-9]+$"
-_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+_WHOLE = r"^-?[0-9]+\z"
+_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Integer digits without leading zeros (at least one digit kept).
 _INT_DIGITS = r"^-?0*([0-9]+)"
 _FIRST_FRACTION_DIGIT = r"\.([0-9])"

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from storeledger.operators.joins import unknown_ids
@@ -45,8 +45,9 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
             F.struct(F.lit(c).alias("column_name"), F.col(c).isNull().alias("missing"))
             for c in columns
         ])
+        some = reduce(Column.__or__, [F.col(c).isNull() for c in columns])
         frames.append(
-            tables[table]
+            tables[table].filter(some)
             .select(F.col(SOURCE_KEYS[table]).alias("row_id"), F.inline(checks))
             .filter("missing")
             .select(F.lit(table).alias("table_name"), "column_name", "row_id"))

@@ -1,37 +1,10 @@
-"""Join helpers: size-checked broadcasting of dimension tables, and the
-search for unknown references among distinct ids.
-
-A broadcast copies a table to every executor, so it is only safe for a
-table whose size is known to be small. ``broadcast_if_small`` counts the
-rows first and marks the table for broadcast joins only under a fixed bound;
-a larger table is left to Spark's planner, which joins it by shuffle (with
-adaptive splitting of skewed keys) unless its own size estimate is small.
-"""
+"""The search for unknown references among distinct ids."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows of a dimension table that may be broadcast (about 100 MB at 100 bytes
-# per row).
-MAX_BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       bounded_by: DataFrame | None = None) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``max_rows`` rows.
-
-    ``bounded_by`` is a table with at least as many rows as ``df`` (such as
-    the raw feed a dimension is loaded from); counting it instead avoids
-    running ``df``'s own plan just for the check.
-    """
-    counted = df if bounded_by is None else bounded_by
-    if counted.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 def unknown_ids(refs: DataFrame, column: str, known: DataFrame, key: str) -> DataFrame:
     """Distinct non-null values of ``refs[column]`` that are not ``known[key]``,
     as a one-column table ``_unknown``.

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -90,7 +91,9 @@ def domain_violations(records: DataFrame, feed: str) -> DataFrame:
                  rule.holds().alias("ok"))
         for rule in FEED_RULES[feed]
     ])
-    return (records.select("rec_no", F.inline(checks))
+    # Stated first, so that few records are expanded into their fields.
+    broken = ~reduce(Column.__and__, [F.coalesce(rule.holds(), F.lit(True)) for rule in FEED_RULES[feed]])
+    return (records.filter(broken).select("rec_no", F.inline(checks))
             .filter(~F.col("ok"))
             .select(F.lit(feed).alias("table_name"), "rec_no", "column_name", "raw_value"))
 

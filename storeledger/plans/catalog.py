@@ -96,6 +96,12 @@ def _write_marker(spark: SparkSession, path: str, args: dict) -> None:
     spark.createDataFrame([args]).coalesce(1).write.mode("overwrite").json(path)
 
 
+def _withdraw_marker(spark: SparkSession, path: str, args: dict) -> None:
+    """Let a marker match no arguments, before what it stands for is changed."""
+    if path_exists(spark, path):
+        _write_marker(spark, path, dict.fromkeys(args, -1))
+
+
 def create_tables(spark: SparkSession, root: str, database: str) -> None:
     """Create the database and its five typed tables, stored under ``root``.
 
@@ -161,6 +167,7 @@ def bootstrap(spark: SparkSession, feeds: RetailSources, root: str, n: int = 200
         register_database(spark, root, database)
         return spark.read.parquet(f"{complete}/summary")
 
+    _withdraw_marker(spark, f"{complete}/args", args)
     create_tables(spark, root, database)
 
     def stored(table: str) -> DataFrame:
@@ -185,6 +192,7 @@ def bootstrap(spark: SparkSession, feeds: RetailSources, root: str, n: int = 200
         done = f"{root}/_done/{table}"
         if _marker_matches(spark, done, args):
             continue
+        _withdraw_marker(spark, done, args)
         rows = build()
         if table in ORDER_KEYS:
             # Sorted by order id within each file, so row-group statistics
@@ -203,7 +211,9 @@ def reopen_database(spark: SparkSession, root: str,
                     database: str = DEFAULT_DATABASE) -> DataFrame:
     """Register a built database again (for a new session) and return
     ``name, kind, row_count`` of its tables and view, without writing."""
-    if not path_exists(spark, f"{root}/_complete/args"):
+    complete = f"{root}/_complete/args"
+    valid = path_exists(spark, complete) and spark.read.schema("n BIGINT").json(complete).where("n >= 0").count()
+    if not valid:
         raise FileNotFoundError(f"no complete database under {root}")
     register_database(spark, root, database)
     frames = [spark.table(f"{database}.{t}").select(

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storeledger.functions.text import name_key
-from storeledger.operators.keys import dense_keys
 
 
 def _id(value: int | None):
@@ -43,38 +42,16 @@ def shopping_cart(details: DataFrame, orderid: int | None) -> DataFrame:
             .select("name", "price", "amount"))
 
 
-# Orders with more lines than this are ranked without a per-order window.
-HOT_ORDER_LINES = 1_000_000
-
-
-def largest_order(lines: DataFrame) -> int:
-    """An upper bound on the detail rows of any order: the most lines any
-    order id has, counted map-side first so no order meets one task whole."""
-    counts = lines.groupBy("orderid").agg(F.count(F.lit(1)).alias("_lines"))
-    return counts.agg(F.coalesce(F.max("_lines"), F.lit(0))).first()[0]
-
-
-def all_shopping_carts(details: DataFrame, lines: DataFrame | None = None,
-                       hot_order_lines: int = HOT_ORDER_LINES) -> DataFrame:
+def all_shopping_carts(details: DataFrame) -> DataFrame:
     """Every order's cart: ``orderid, ordersarticlesid, name, price, amount,
     position``, the line's 1-based place in its cart's order.
 
-    Usually a window partitioned by order numbers the lines; it reuses the
-    order-id partitioning of the details, so it adds no exchange. When
-    ``lines`` shows an order with more than ``hot_order_lines`` lines, that
-    window would put the whole order in one task, so instead all rows are
-    numbered in (order, name, line) order over range partitions and each
-    row's position is its number minus its order's first number plus one.
+    The window reuses the order-id partitioning of the details, so it adds no
+    exchange; a partition's sort can spill.
     """
-    columns = ["orderid", "ordersarticlesid", "name", "price", "amount"]
-    if lines is None or largest_order(lines) <= hot_order_lines:
-        in_cart = Window.partitionBy("orderid").orderBy(*_cart_order())
-        return details.select(*columns, F.row_number().over(in_cart).alias("position"))
-    keyed = dense_keys(details.select(*columns, name_key(F.col("name")).alias("_name_key")),
-                       ["orderid", "_name_key", "ordersarticlesid"], "_number")
-    firsts = keyed.groupBy("orderid").agg(F.min("_number").alias("_first"))
-    position = (F.col("_number") - F.col("_first") + F.lit(1)).cast("int")
-    return keyed.join(firsts, "orderid").select(*columns, position.alias("position"))
+    in_cart = Window.partitionBy("orderid").orderBy(*_cart_order())
+    return details.select("orderid", "ordersarticlesid", "name", "price", "amount",
+                          F.row_number().over(in_cart).alias("position"))
 
 
 def article_prices_batch(lines: DataFrame, articles: DataFrame) -> DataFrame:

@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.functions.numbers import rounded_mean
-from storeledger.operators.joins import broadcast_if_small
 from storeledger.operators.loaders import load_customers, rejected_records
 from storeledger.plans.ingest import reason_list
 from storeledger.plans.model import order_details
 from storeledger.schema import PURCHASE_LINES, PURCHASES, SHOPPER_RECORDS
-from storeledger.session import shared_dir
+from storeledger.session import new_run_dir
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
@@ -44,17 +43,16 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
             .parquet(folder))
 
 
-def reference(df: DataFrame, small: bool = False) -> DataFrame:
+def reference(df: DataFrame) -> DataFrame:
     """A fixed table the stream joins in every micro-batch, computed once.
 
-    The table is checkpointed to the shared folder before the stream starts,
-    so micro-batches read the finished rows instead of re-running its
-    deduplication and loading; small tables are then marked for broadcast
-    behind the usual row-count check.
+    It is written to the shared folder before the stream starts, so
+    micro-batches read the finished rows instead of re-running its
+    deduplication and loading, and Spark knows its size when it plans a join.
     """
-    shared_dir(df.sparkSession)
-    done = df.checkpoint(eager=True)
-    return broadcast_if_small(done) if small else done
+    path = f"{new_run_dir(df.sparkSession, 'reference')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _use_disk_state(spark: SparkSession) -> None:
@@ -86,7 +84,7 @@ def stream_order_count_by_store(spark: SparkSession, orders_folder: str, stores:
     """Per-store order count (orders with a buyer), kept up to date as
     orders arrive; returns ``storeid, name, customer_count``."""
     orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
-    stores = reference(stores.select("storeid", "name"), small=True)
+    stores = reference(stores.select("storeid", "name"))
     counts = (orders.join(stores, F.col("store") == F.col("storeid"))
               .groupBy("storeid", "name")
               .agg(F.count("customer").alias("customer_count")))
@@ -101,7 +99,7 @@ def stream_avg_age_by_store(spark: SparkSession, orders_folder: str, stores: Dat
     """Order-weighted mean buyer age per store, kept up to date as orders
     arrive; returns ``storeid, name, avg_age``."""
     orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
-    stores = reference(stores.select("storeid", "name"), small=True)
+    stores = reference(stores.select("storeid", "name"))
     ages = reference(customers.select("customerid", "age"))
     sums = (orders
             .join(stores, F.col("store") == F.col("storeid"))
@@ -123,7 +121,7 @@ def stream_units_by_article(spark: SparkSession, lines_folder: str, orders: Data
     date as lines arrive; returns ``articleid, name, line_count, units``."""
     lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
     order_ids = reference(orders.select(F.col("orderid").alias("_order")).distinct())
-    names = reference(articles.select("articleid", "name"), small=True)
+    names = reference(articles.select("articleid", "name"))
     totals = (lines.join(order_ids, F.col("orderid") == F.col("_order"), "left_semi")
               .join(names, F.col("article") == F.col("articleid"))
               .groupBy("articleid", "name")
@@ -156,7 +154,7 @@ def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder:
     """
     orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
     lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
-    details = order_details(orders, lines, reference(articles, small=True))
+    details = order_details(orders, lines, reference(articles))
     result = f"{work_dir}/order_details"
     _run(spark, details.writeStream.format("parquet").option("path", result)
          .outputMode("append"), work_dir, "order_details")
@@ -182,8 +180,7 @@ def stream_line_validation(spark: SparkSession, lines_folder: str, orders: DataF
     with ``reasons`` (empty for a valid line)."""
     lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
     order_ids = reference(orders.select(F.col("orderid").alias("_order_found")).distinct())
-    article_ids = reference(articles.select(F.col("articleid").alias("_article_found")),
-                            small=True)
+    article_ids = reference(articles.select(F.col("articleid").alias("_article_found")))
     article = F.col("article")
     checked = (lines
                .join(order_ids, F.col("orderid") == F.col("_order_found"), "left")

@@ -71,6 +71,28 @@ def test_bootstrap_finishes_a_stopped_run(spark, small_dir, tmp_path):
         assert Counter(rows_of(a)) == Counter(rows_of(b)), table
 
 
+@pytest.mark.parametrize("last", ["stores", "orders", "order_lines"])
+def test_a_stopped_rebuild_leaves_no_valid_marker(spark, small_dir, tmp_path, monkeypatch, last):
+    feeds = RetailSources.read(spark, small_dir)
+    root, name = str(tmp_path / "db"), f"boot_rebuilt_{last}"
+    wanted = sorted(rows_of(catalog.bootstrap(spark, feeds, root, n=50, database=name)))
+    write = catalog._write_marker
+
+    def stop_after(spark, path, args):
+        write(spark, path, args)
+        if path.endswith(f"/_done/{last}") and args["n"] == 80:
+            raise InterruptedError
+
+    monkeypatch.setattr(catalog, "_write_marker", stop_after)
+    with pytest.raises(InterruptedError):
+        catalog.bootstrap(spark, feeds, root, n=80, database=name)
+    monkeypatch.undo()
+    with pytest.raises(FileNotFoundError):
+        catalog.reopen_database(spark, root, database=name)
+    assert sorted(rows_of(catalog.bootstrap(spark, feeds, root, n=50, database=name))) == wanted
+    assert spark.read.parquet(f"{root}/orders").count() == 50
+
+
 def test_reopen_registers_without_writing(spark, small_dir, tmp_path):
     feeds = RetailSources.read(spark, small_dir)
     root = str(tmp_path / "db")

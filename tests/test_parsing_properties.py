@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from storeledger.functions.numbers import parse_age, parse_price
 
-texts = st.lists(st.text(alphabet="0123456789-. ,a", max_size=12), min_size=200, max_size=200)
+texts = st.lists(st.text(alphabet="0123456789-. ,a\n", max_size=12), min_size=200, max_size=200)
 
 
 def python_price(text: str | None) -> int | None:

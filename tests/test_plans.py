@@ -7,7 +7,11 @@ import contextlib
 import inspect
 import io
 
-from storeledger.plans import jobs
+from pyspark.sql import functions as F
+
+from storeledger.plans import jobs, lookups
+from storeledger.plans.model import Retail, order_details
+from storeledger.sources.tables import RetailSources
 
 
 def plan_text(df) -> str:
@@ -41,7 +45,9 @@ def test_cart_window_reuses_the_order_partitioning(spark, small_dir):
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan_text(jobs.all_shopping_carts(spark, small_dir))
+        retail = Retail(RetailSources.read(spark, small_dir))
+        details = order_details(retail.orders, retail.lines, F.broadcast(retail.articles))
+        text = plan_text(lookups.all_shopping_carts(details))
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     window_part = text.split("Window")[1]

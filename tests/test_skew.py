@@ -96,8 +96,6 @@ def test_copies_collapse_before_the_shuffle(spark):
 
 
 def test_cart_positions_for_a_very_large_order(spark):
-    from collections import Counter
-
     # Made-up carts: order 1 holds a third of all lines, with repeated names.
     rows = spark.range(1, 6_001).select(
         F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id") % 400 + 2).alias("orderid"),
@@ -105,9 +103,8 @@ def test_cart_positions_for_a_very_large_order(spark):
         F.col("id").alias("ordersarticlesid"),
         F.concat(F.lit("item "), (F.col("id") % 37).cast("string")).alias("name"),
         F.lit(5).cast("tinyint").alias("price"), F.lit(1).alias("amount"))
-    lines = rows.select("orderid")
-    by_window = lookups.all_shopping_carts(rows, lines, hot_order_lines=10**9).collect()
-    by_ranges = lookups.all_shopping_carts(rows, lines, hot_order_lines=50).collect()
-    assert Counter(map(tuple, by_window)) == Counter(map(tuple, by_ranges))
-    hot = sorted(r.position for r in by_ranges if r.orderid == 1)
-    assert hot == list(range(1, 2001))
+    carts = lookups.all_shopping_carts(rows).collect()
+    assert len(carts) == 6_000
+    hot = sorted((r.position, r.name, r.ordersarticlesid) for r in carts if r.orderid == 1)
+    assert [p for p, _, _ in hot] == list(range(1, 2001))
+    assert [x[1:] for x in hot] == sorted((x[1:] for x in hot), key=lambda x: (x[0].upper(), x[1]))
