@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from storeledger.operators.joins import unknown_ids
 from storeledger.operators.loaders import rejected_records
 from storeledger.plans.model import Retail, order_details
 from storeledger.schema import TABLE_ORDER, VIEW_NAME
+from storeledger.session import new_run_dir
 
 # Typed table written from each source table.
 TARGET_OF_SOURCE = {
@@ -46,6 +46,12 @@ def reason_list(*checks: tuple[Column, str]) -> Column:
     return F.array_sort(F.array_compact(listed))
 
 
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """``rows`` written at ``path`` and read back: made once, of a size Spark knows."""
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
 def _flag(rows: DataFrame, column: str, unknown: DataFrame, flag: str) -> DataFrame:
     marked = unknown.withColumn(flag, F.lit(True))
     return (rows.join(marked, F.col(column) == F.col("_unknown"), "left")
@@ -53,35 +59,41 @@ def _flag(rows: DataFrame, column: str, unknown: DataFrame, flag: str) -> DataFr
             .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
-def checked_orders(orders: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
-    """Distinct orders with ``reasons``, empty for an order that is written."""
+def checked_orders(orders: DataFrame, stores: DataFrame, customers: DataFrame,
+                   folder: str) -> DataFrame:
+    """Distinct orders with ``reasons``, empty for an order that is written.
+
+    The unknown ids and the result are stored under ``folder``. Unknown ids are
+    few, so Spark broadcasts them and the orders aren't shuffled to be marked.
+    """
     store, customer = F.col("store"), F.col("customer")
-    flagged = _flag(orders, "store", unknown_ids(orders, "store", stores, "storeid"),
-                    "_store_unknown")
-    flagged = _flag(flagged, "customer",
-                    unknown_ids(orders, "customer", customers, "customerid"),
-                    "_customer_unknown")
-    return flagged.select(
+    flagged = _flag(orders, "store", _stored(
+        unknown_ids(orders, "store", stores, "storeid"), f"{folder}/unknown_stores"), "_store_unknown")
+    flagged = _flag(flagged, "customer", _stored(
+        unknown_ids(orders, "customer", customers, "customerid"), f"{folder}/unknown_customers"), "_customer_unknown")
+    return _stored(flagged.select(
         "orderid", "store", "customer",
         reason_list((store.isNull(), "null:store"),
                     (F.col("_store_unknown"), "missing:store"),
                     (customer.isNull(), "null:customer"),
-                    (F.col("_customer_unknown"), "missing:customer")).alias("reasons"))
+                    (F.col("_customer_unknown"), "missing:customer")).alias("reasons")), f"{folder}/checked_orders")
 
 
-def checked_lines(lines: DataFrame, written_orders: DataFrame, articles: DataFrame) -> DataFrame:
-    """Distinct lines with ``reasons``, empty for a line that is written."""
+def checked_lines(lines: DataFrame, written_orders: DataFrame, articles: DataFrame,
+                  folder: str) -> DataFrame:
+    """Distinct lines with ``reasons``, empty for a line that is written; stored
+    as :func:`checked_orders` does."""
     article = F.col("article")
-    flagged = _flag(lines, "orderid", unknown_ids(lines, "orderid", written_orders, "orderid"),
-                    "_order_unknown")
-    flagged = _flag(flagged, "article",
-                    unknown_ids(lines, "article", articles, "articleid"), "_article_unknown")
-    return flagged.select(
+    flagged = _flag(lines, "orderid", _stored(
+        unknown_ids(lines, "orderid", written_orders, "orderid"), f"{folder}/unknown_orders"), "_order_unknown")
+    flagged = _flag(flagged, "article", _stored(
+        unknown_ids(lines, "article", articles, "articleid"), f"{folder}/unknown_articles"), "_article_unknown")
+    return _stored(flagged.select(
         "lineid", "orderid", "article", "amount",
         reason_list((article.isNull(), "null:article"),
                     (F.col("amount").isNull(), "null:amount"),
                     (F.col("orderid").isNull() | F.col("_order_unknown"), "missing:order"),
-                    (F.col("_article_unknown"), "missing:article")).alias("reasons"))
+                    (F.col("_article_unknown"), "missing:article")).alias("reasons")), f"{folder}/checked_lines")
 
 
 def _accepted(checked: DataFrame) -> DataFrame:
@@ -95,10 +107,11 @@ def _quarantined(checked: DataFrame, table: str, key: str) -> DataFrame:
                     F.to_json(F.struct(*record_columns)).alias("record")))
 
 
-def quarantine_bad_records(retail: Retail) -> DataFrame:
-    """``table_name, row_id, reasons`` of every distinct row the ingest refuses."""
-    orders = checked_orders(retail.orders, retail.stores, retail.customers)
-    lines = checked_lines(retail.lines, _accepted(orders), retail.articles)
+def quarantine_bad_records(retail: Retail, folder: str) -> DataFrame:
+    """``table_name, row_id, reasons`` of every distinct row the ingest refuses.
+    Intermediate tables go to ``folder``."""
+    orders = checked_orders(retail.orders, retail.stores, retail.customers, folder)
+    lines = checked_lines(retail.lines, _accepted(orders), retail.articles, folder)
     parts = [rejected_records(retail.table(feed), feed)
              for feed in ("shop_records", "shopper_records", "article_records")]
     parts.append(_quarantined(orders, "purchases", "orderid"))
@@ -109,16 +122,18 @@ def quarantine_bad_records(retail: Retail) -> DataFrame:
 def ingest_retail_dataset(spark: SparkSession, retail: Retail, target_dir: str) -> DataFrame:
     """Write the five typed tables and the quarantine under ``target_dir``,
     define the ``order_details`` view over them, and return
-    ``table_name, rows_written, rows_quarantined`` per typed table."""
+    ``table_name, rows_written, rows_quarantined`` per typed table. A second
+    ingest into the same folder replaces the first."""
+    steps = new_run_dir(spark, "ingest-steps")
+
     def path(name: str) -> str:
         return f"{target_dir}/{name}"
 
     def write(df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(path(name))
-        return spark.read.parquet(path(name))
+        return _stored(df, path(name))
 
-    def quarantine(df: DataFrame) -> None:
-        df.write.mode("append").partitionBy("table_name").parquet(path(QUARANTINE))
+    def quarantine(df: DataFrame, source: str) -> None:
+        df.drop("table_name").write.mode("overwrite").parquet(path(f"{QUARANTINE}/table_name={source}"))
 
     written = {
         "stores": write(retail.stores, "stores"),
@@ -126,25 +141,21 @@ def ingest_retail_dataset(spark: SparkSession, retail: Retail, target_dir: str)
         "articles": write(retail.articles, "articles"),
     }
     for feed in ("shop_records", "shopper_records", "article_records"):
-        quarantine(rejected_records(retail.table(feed), feed))
+        quarantine(rejected_records(retail.table(feed), feed), feed)
 
-    orders = checked_orders(retail.orders, written["stores"], written["customers"])
-    orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
+    orders = checked_orders(retail.orders, written["stores"], written["customers"], steps)
     # Facts are stored sorted by order id within each file, so the Parquet
     # row-group statistics let a lookup by order skip most of a file.
     written["orders"] = write(_accepted(orders).drop("reasons").sortWithinPartitions("orderid"),
                               "orders")
-    quarantine(_quarantined(orders, "purchases", "orderid"))
-    orders.unpersist()
+    quarantine(_quarantined(orders, "purchases", "orderid"), "purchases")
 
-    lines = checked_lines(retail.lines, written["orders"], written["articles"])
-    lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+    lines = checked_lines(retail.lines, written["orders"], written["articles"], steps)
     typed_lines = _accepted(lines).select(
         F.col("lineid").alias("ordersarticlesid"), F.col("orderid").alias("order"),
         "article", "amount")
     written["order_lines"] = write(typed_lines.sortWithinPartitions("order"), "order_lines")
-    quarantine(_quarantined(lines, "purchase_lines", "lineid"))
-    lines.unpersist()
+    quarantine(_quarantined(lines, "purchase_lines", "lineid"), "purchase_lines")
 
     view_lines = written["order_lines"].select(
         F.col("ordersarticlesid").alias("lineid"), F.col("order").alias("orderid"),

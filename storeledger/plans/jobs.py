@@ -7,6 +7,8 @@ shared checkpoint folder. Lookups take their id as a keyword argument.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from storeledger.operators.dedupe import distinct_rows
 from storeledger.operators.generate import DEFAULT_SEED
 from storeledger.operators.keys import dense_keys
 from storeledger.operators.loaders import rejected_records
-from storeledger.plans import approx, ingest, lookups, reports
+from storeledger.plans import approx, ingest, lookups, maintenance, reports
 from storeledger.plans.model import Retail
 from storeledger.schema import FEEDS, SOURCE_SCHEMAS
 from storeledger.session import new_run_dir
@@ -124,8 +126,8 @@ def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def quarantine_bad_records(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write and return every distinct row the ingest refuses, with reasons."""
     run = new_run_dir(spark, "quarantine")
-    ingest.quarantine_bad_records(_retail(spark, source_dir)).write.parquet(run)
-    return spark.read.parquet(run)
+    ingest.quarantine_bad_records(_retail(spark, source_dir), f"{run}/steps").write.parquet(f"{run}/quarantine")
+    return spark.read.parquet(f"{run}/quarantine")
 
 
 def ingest_retail_dataset(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -342,3 +344,22 @@ def repeat_buyer_share_by_store(spark: SparkSession, source_dir: str) -> DataFra
 def basket_size_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _retail(spark, source_dir)
     return reports.basket_size_by_store(r.orders, r.lines, r.stores)
+
+
+def buyer_age_bands_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    r = _retail(spark, source_dir)
+    return reports.buyer_age_bands_by_store(r.orders, r.stores, r.customers)
+
+
+def articles_bought_together(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    return reports.articles_bought_together(_retail(spark, source_dir).details, k)
+
+
+# ---------------------------------------------------------- maintenance ---
+
+def remove_records(spark: SparkSession, source_dir: str, stores: Iterable[int] = (1,),
+                   customers: Iterable[int] = (1,), articles: Iterable[int] = (1,),
+                   orders: Iterable[int] = (2,)) -> DataFrame:
+    """Delete records by id, with what depends on them, from a copy of the tables."""
+    return maintenance.remove_records(spark, _retail(spark, source_dir), new_run_dir(spark, "removal"),
+                                      stores, customers, articles, orders)

@@ -3,19 +3,15 @@
 Every query works on these plans, never on collected data:
 
 * feeds and facts without their re-delivered exact copies, removed map-side
-  first (see ``operators.dedupe``); the join of orders and lines shuffles the
-  distinct rows by ``orderid``, and per-order windows and aggregates reuse
-  that partitioning;
+  first (see ``operators.dedupe``);
 * stores, customers and articles as the loaders accept them;
 * ``order_details``, the database view: one row per line of an existing
-  order whose article is an accepted article.
-
-Stores and articles are dimension tables; each raw feed is counted once
-(loading only removes rows, so its count bounds the table) and the table is
-marked for broadcast joins only when that count is under a fixed bound, so
-joining the lines to their articles never shuffles the lines by article (one
-article is on a large share of all lines). Above the bound they are joined
-by shuffle.
+  order whose article is an accepted article. Each fact table is shuffled once,
+  by ``orderid``: copies share it, so removing them, the join, and per-order
+  windows and aggregates all use that partitioning.
+
+Spark broadcasts stores and articles by their size, so joining the lines to their
+articles doesn't shuffle the lines by article (one is on a large share of them).
 Customers grow with the orders and get no hint: Spark joins them by shuffle
 once they pass its size threshold, the house card's many orders are split by
 adaptive skew-join handling, and reports reduce orders per buyer before the
@@ -102,7 +98,9 @@ class Retail:
 
     @cached_property
     def details(self) -> DataFrame:
-        return order_details(self.orders, self.lines, self.articles)
+        orders, lines = (table.repartition("orderid").dropDuplicates()
+                         for table in (self.sources.purchases, self.sources.purchase_lines))
+        return order_details(orders, lines, self.articles)
 
     def table(self, name: str) -> DataFrame:
         """A deduplicated raw table by its source name."""

@@ -314,3 +314,42 @@ def basket_size_by_store(orders: DataFrame, lines: DataFrame, stores: DataFrame)
                     rounded_mean(F.col("line_count"), F.col("order_count"), precision=22)
                     .alias("mean_lines"),
                     F.col("max_lines").cast("long").alias("max_lines")))
+
+
+def buyer_age_bands_by_store(orders: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
+    """``storeid, name, age_from, order_count, share``: each store's orders by
+    the ten-year age band of their accepted buyer (``age_from`` 30 is 30 to 39,
+    -10 is -10 to -1), and the band's share of them."""
+    per_buyer = (orders.filter(F.col("store").isNotNull() & F.col("customer").isNotNull())
+                 .groupBy("store", "customer").agg(F.count(F.lit(1)).alias("_orders")))
+    age_from = (F.floor(F.col("age") / 10) * 10).cast("int")
+    bands = (per_buyer.join(customers.select("customerid", "age"),
+                            F.col("customer") == F.col("customerid"))
+             .groupBy("store", age_from.alias("age_from")).agg(F.sum("_orders").alias("order_count")))
+    # At most 26 bands a store.
+    share = F.col("order_count") / F.sum("order_count").over(Window.partitionBy("store"))
+    return (bands.withColumn("share", share).join(stores, F.col("store") == F.col("storeid"))
+            .select("storeid", "name", "age_from", "order_count", "share"))
+
+
+def articles_bought_together(details: DataFrame, k: int = 10) -> DataFrame:
+    """``articleid, rank, companionid, order_count, share``: for each article the
+    k others that share most orders with it, ties by id, and the share of its
+    orders that have both.
+
+    Pairs are formed inside each order, smaller id first, and counted map-side;
+    both directions are made from the counts.
+    """
+    baskets = details.select("orderid", "articleid").distinct()
+    others = baskets.select("orderid", F.col("articleid").alias("companionid"))
+    pairs = (baskets.join(others, "orderid").filter(F.col("articleid") < F.col("companionid"))
+             .groupBy("articleid", "companionid").agg(F.count(F.lit(1)).alias("order_count")))
+    directions = F.array(F.struct(F.col("articleid").alias("a"), F.col("companionid").alias("b")),
+                         F.struct(F.col("companionid").alias("a"), F.col("articleid").alias("b")))
+    both = (pairs.select("order_count", F.explode(directions).alias("_pair"))
+            .select(F.col("_pair.a").alias("articleid"), F.col("_pair.b").alias("companionid"), "order_count"))
+    closest = Window.partitionBy("articleid").orderBy(F.col("order_count").desc(), F.col("companionid"))
+    kept = both.withColumn("rank", F.row_number().over(closest)).filter(F.col("rank") <= k)
+    totals = baskets.groupBy("articleid").agg(F.count(F.lit(1)).alias("_orders"))
+    return kept.join(totals, "articleid").select(
+        "articleid", "rank", "companionid", "order_count", (F.col("order_count") / F.col("_orders")).alias("share"))

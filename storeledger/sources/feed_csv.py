@@ -10,7 +10,9 @@ be one file or a folder of part files taken in name order, each with its own
 header. Numbering works per input split: each split's rows are counted, the
 counts are summed in (file, offset) order, and every row adds its position
 within the split. Only the small table of per-split counts is ordered as a
-whole, so the scan stays splittable and parallel.
+whole, so the scan stays splittable and parallel. The scanned rows are stored
+in the session's shared folder first: Spark may split a file differently the
+next time it reads it, so counts and rows must come from one scan.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from storeledger.schema import SOURCE_SCHEMAS
+from storeledger.session import new_run_dir
 
 # A null marker that cannot occur in a feed, so that empty fields stay "".
 _NO_NULL_TEXT = "\u0000"
@@ -59,6 +62,9 @@ def read_feed_csv(spark: SparkSession, path: str, fields: Sequence[str],
         F.col("_metadata.file_block_start").alias("_block"),
         F.monotonically_increasing_id().alias("_seq"),
     )
+    stored = f"{new_run_dir(spark, 'feed')}/rows"
+    rows.write.parquet(stored)
+    rows = spark.read.parquet(stored)
     splits = rows.groupBy("_file", "_block").agg(
         F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_rows"))
     in_feed_order = Window.orderBy("_file", "_block").rowsBetween(

@@ -35,7 +35,7 @@ def test_no_python_evaluation_in_batch_jobs(spark, small_dir):
         and name not in {"load_stores", "load_customers", "load_articles",
                          "dedupe_repeated_rows", "quarantine_bad_records",
                          "ingest_retail_dataset", "assign_keys", "generate_orders",
-                         "generate_order_lines"}]
+                         "generate_order_lines", "remove_records"}]
     for name in lookups_and_reports:
         text = plan_text(getattr(jobs, name)(spark, small_dir))
         assert "EvalPython" not in text and "PythonUDF" not in text, name
