@@ -1,2 +1,2 @@
-"""Operators: deduplication, dense keys, feed loaders, integrity checks,
-fact generation and sketches, each a function of DataFrames."""
+"""Operators: deduplication, dense keys, feed loaders, integrity checks
+and fact generation, each a function of DataFrames."""

@@ -18,7 +18,7 @@ from storeledger.operators.dedupe import distinct_rows
 from storeledger.operators.generate import DEFAULT_SEED
 from storeledger.operators.keys import dense_keys
 from storeledger.operators.loaders import rejected_records
-from storeledger.plans import approx, ingest, lookups, maintenance, reports
+from storeledger.plans import approx, ingest, lookups, maintenance, reports, segments
 from storeledger.plans.model import Retail
 from storeledger.schema import FEEDS, SOURCE_SCHEMAS
 from storeledger.session import new_run_dir
@@ -355,6 +355,14 @@ def articles_bought_together(spark: SparkSession, source_dir: str, k: int = 10)
     return reports.articles_bought_together(_retail(spark, source_dir).details, k)
 
 
+def customer_segments(spark: SparkSession, source_dir: str, k: int = 5) -> DataFrame:
+    """Customers in k segments by number of carts and mean cart value."""
+    r = _retail(spark, source_dir)
+    path = f"{new_run_dir(spark, 'segments')}/measures"
+    segments.customer_measures(reports.cart_value_by_order(r.details), r.orders, r.customers).write.parquet(path)
+    return segments.segment_customers(spark.read.parquet(path), k)
+
+
 # ---------------------------------------------------------- maintenance ---
 
 def remove_records(spark: SparkSession, source_dir: str, stores: Iterable[int] = (1,),

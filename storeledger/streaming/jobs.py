@@ -6,8 +6,9 @@ configured, which keeps it on local disk, partitioned by row hash across
 ``spark.sql.shuffle.partitions``). The tables have no event time, so no
 watermark can bound that state; it grows with the distinct rows.
 
-Aggregating streams run in complete mode and overwrite their result table
-from ``foreachBatch``; their results have one row per store or article.
+Counting streams run in complete mode and overwrite their result table
+from ``foreachBatch``; their results have one row per store or article. Mean
+ages are summed per micro-batch and added up when read.
 Row-level streams append to Parquet through the file sink, whose commit log
 makes the output exactly-once, or, when a batch is split into accepted and
 quarantined rows, write both parts into a folder named by the batch id, so a
@@ -36,11 +37,13 @@ _CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enab
 
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files arriving in ``folder``."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .parquet(folder))
+                files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the Parquet files arriving in ``folder``; a micro-batch takes
+    all that have arrived, or at most ``files_per_batch``."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(folder)
 
 
 def reference(df: DataFrame) -> DataFrame:
@@ -80,10 +83,11 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
 # ------------------------------------------------------------ reports ---
 
 def stream_order_count_by_store(spark: SparkSession, orders_folder: str, stores: DataFrame,
-                                work_dir: str) -> DataFrame:
+                                work_dir: str,
+                                files_per_batch: int | None = None) -> DataFrame:
     """Per-store order count (orders with a buyer), kept up to date as
     orders arrive; returns ``storeid, name, customer_count``."""
-    orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
+    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).dropDuplicates()
     stores = reference(stores.select("storeid", "name"))
     counts = (orders.join(stores, F.col("store") == F.col("storeid"))
               .groupBy("storeid", "name")
@@ -95,31 +99,39 @@ def stream_order_count_by_store(spark: SparkSession, orders_folder: str, stores:
 
 
 def stream_avg_age_by_store(spark: SparkSession, orders_folder: str, stores: DataFrame,
-                            customers: DataFrame, work_dir: str) -> DataFrame:
+                            customers: DataFrame, work_dir: str,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Order-weighted mean buyer age per store, kept up to date as orders
-    arrive; returns ``storeid, name, avg_age``."""
-    orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
-    stores = reference(stores.select("storeid", "name"))
+    arrive; returns ``storeid, name, avg_age``.
+
+    Each micro-batch counts its new orders per store and buyer before it looks up
+    ages, so a buyer with very many orders is one row per store. Its sums are
+    stored under its number, and a repeated micro-batch replaces its own.
+    """
+    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).dropDuplicates()
     ages = reference(customers.select("customerid", "age"))
-    sums = (orders
-            .join(stores, F.col("store") == F.col("storeid"))
-            .join(ages, F.col("customer") == F.col("customerid"))
-            .groupBy("storeid", "name")
-            .agg(F.sum(F.col("age").cast("long")).alias("age_total"),
-                 F.count(F.lit(1)).alias("order_count")))
-    means = sums.select("storeid", "name",
-                        rounded_mean(F.col("age_total"), F.col("order_count")).alias("avg_age"))
-    result = f"{work_dir}/avg_age_by_store"
-    _run(spark, means.writeStream.outputMode("complete").foreachBatch(_overwrite(result)),
-         work_dir, "avg_age_by_store")
-    return spark.read.parquet(result)
+    sums_path = f"{work_dir}/age_sums_by_store"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        per_buyer = (batch.filter(F.col("store").isNotNull() & F.col("customer").isNotNull())
+                     .groupBy("store", "customer").agg(F.count(F.lit(1)).alias("_orders")))
+        (per_buyer.join(ages, F.col("customer") == F.col("customerid"))
+         .groupBy("store").agg(F.sum(F.col("age") * F.col("_orders")).alias("age_total"), F.sum("_orders").alias("order_count"))
+         .write.mode("overwrite").parquet(f"{sums_path}/batch_id={batch_id}"))
+
+    _run(spark, orders.writeStream.foreachBatch(add), work_dir, "avg_age_by_store")
+    totals = spark.read.parquet(sums_path).groupBy("store").agg(
+        F.sum("age_total").alias("age_total"), F.sum("order_count").alias("order_count"))
+    return (totals.join(stores, F.col("store") == F.col("storeid"))
+            .select("storeid", "name", rounded_mean(F.col("age_total"), F.col("order_count")).alias("avg_age")))
 
 
 def stream_units_by_article(spark: SparkSession, lines_folder: str, orders: DataFrame,
-                            articles: DataFrame, work_dir: str) -> DataFrame:
+                            articles: DataFrame, work_dir: str,
+                            files_per_batch: int | None = None) -> DataFrame:
     """Lines and units per article over lines of existing orders, kept up to
     date as lines arrive; returns ``articleid, name, line_count, units``."""
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
     order_ids = reference(orders.select(F.col("orderid").alias("_order")).distinct())
     names = reference(articles.select("articleid", "name"))
     totals = (lines.join(order_ids, F.col("orderid") == F.col("_order"), "left_semi")
@@ -136,9 +148,10 @@ def stream_units_by_article(spark: SparkSession, lines_folder: str, orders: Data
 
 # ---------------------------------------------------------- row streams ---
 
-def stream_dedupe_lines(spark: SparkSession, lines_folder: str, work_dir: str) -> DataFrame:
+def stream_dedupe_lines(spark: SparkSession, lines_folder: str, work_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     """Each distinct order line passed on once, however often it arrives."""
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
     result = f"{work_dir}/lines"
     _run(spark, lines.writeStream.format("parquet").option("path", result).outputMode("append"),
          work_dir, "dedupe_lines")
@@ -146,14 +159,15 @@ def stream_dedupe_lines(spark: SparkSession, lines_folder: str, work_dir: str) -
 
 
 def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder: str,
-                         articles: DataFrame, work_dir: str) -> DataFrame:
+                         articles: DataFrame, work_dir: str,
+                         files_per_batch: int | None = None) -> DataFrame:
     """Order detail rows emitted as orders and lines arrive in any order.
 
     Both sides of the stream-stream join are kept in state until their
     partner arrives; with no event time to expire them, they stay.
     """
-    orders = read_stream(spark, orders_folder, PURCHASES).dropDuplicates()
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
+    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
     details = order_details(orders, lines, reference(articles))
     result = f"{work_dir}/order_details"
     _run(spark, details.writeStream.format("parquet").option("path", result)
@@ -174,11 +188,12 @@ def _split_writer(accepted_path: str, quarantine_path: str,
 
 
 def stream_line_validation(spark: SparkSession, lines_folder: str, orders: DataFrame,
-                           articles: DataFrame, work_dir: str) -> DataFrame:
+                           articles: DataFrame, work_dir: str,
+                           files_per_batch: int | None = None) -> DataFrame:
     """Check lines as they arrive: valid lines go to the lines table, others
     with their reasons to the quarantine table. Returns every distinct line
     with ``reasons`` (empty for a valid line)."""
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
     order_ids = reference(orders.select(F.col("orderid").alias("_order_found")).distinct())
     article_ids = reference(articles.select(F.col("articleid").alias("_article_found")))
     article = F.col("article")
@@ -205,11 +220,12 @@ def stream_line_validation(spark: SparkSession, lines_folder: str, orders: DataF
     return valid.unionByName(invalid.select(*valid.columns))
 
 
-def stream_load_customers(spark: SparkSession, records_folder: str, work_dir: str) -> DataFrame:
+def stream_load_customers(spark: SparkSession, records_folder: str, work_dir: str,
+                          files_per_batch: int | None = None) -> DataFrame:
     """Load customer feed records as they arrive with the batch load's rules:
     accepted customers are appended to the customers table, rejected records
     to the quarantine table. Returns the customers table."""
-    records = read_stream(spark, records_folder, SHOPPER_RECORDS).dropDuplicates()
+    records = read_stream(spark, records_folder, SHOPPER_RECORDS, files_per_batch).dropDuplicates()
 
     def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         return load_customers(batch), rejected_records(batch, "shopper_records")
