@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # k-means may end in a poor division; the best of several starts is kept.
-STARTS = 6
+STARTS = 3
 
 
 def customer_measures(carts: DataFrame, orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def segment_customers(measures: DataFrame, k: int = 5, starts: int = STARTS) ->
     scaled = {name: (raw[name] - stats[f"{name}_avg"]) / stats[f"{name}_stddev_pop"] for name in varying}
     points = VectorAssembler(inputCols=varying, outputCol="_point").transform(measures.withColumns(scaled))
     counted = points.groupBy("_point").agg(F.count(F.lit(1)).cast("double").alias("_weight"))
-    fits = [KMeans(k=k, seed=seed, maxIter=50, featuresCol="_point", weightCol="_weight", predictionCol="_segment").fit(counted)
+    fits = [KMeans(k=k, seed=seed, maxIter=20, tol=1e-3, initSteps=4, featuresCol="_point", weightCol="_weight", predictionCol="_segment").fit(counted)
             for seed in range(1, starts + 1)]
     best = min(fits, key=lambda fit: fit.summary.trainingCost)
     return best.transform(points).select(*measures.columns, (F.col("_segment") + 1).alias("segment"))
