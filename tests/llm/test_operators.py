@@ -125,6 +125,16 @@ def test_packing_is_an_exact_round_trip(spark):
         assert sizes.sum() <= 64 and (s.offset == sizes.cumsum() - sizes).all()
 
 
+def test_related_documents_meet_in_large_tables(spark):
+    # Made up for the test: 1,500 pairs that share words of their own.
+    rows = [(i, " ".join(f"{w} {i % 1500}" for w in text(i % 1500, 12).split()), "a") for i in range(3000)]
+    pieces = packing.pack_documents(documents(spark, rows), Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken", 256).toPandas()
+    assert pieces.ids.map(len).sum() == 4 * pieces.drop_duplicates("doc_id").doc_tokens.sum()
+    assert (pieces.groupby("sequence_id").ids.agg(lambda ids: ids.map(len).sum()) < 4 * 256).sum() == 1
+    places = pieces.groupby("doc_id").sequence_id.agg(set)
+    assert np.mean([bool(places[i] & places[i + 1500]) for i in range(1500)]) > 0.8
+
+
 def test_page_text(spark):
     menu = "<div>Shared menu</div>"
     html = ["<nav>x</nav><article><h1>T &amp; U</h1><p>a<b>b</b>  c<br>d</p><div class='comments'>no</div></article><footer>f",
