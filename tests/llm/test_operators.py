@@ -144,6 +144,15 @@ def test_page_text(spark):
     assert page_text.shared_lines(list("abcbd"), list("bcd")) == {1, 2, 4}
 
 
+def test_copies_of_a_page_keep_their_text(spark):
+    story, other = "<div>Menu</div><p>A story told twice</p>", "<div>Menu</div><p>Another story</p>"
+    html = {"a/1": story, "a/2": story, "b/1": story, "b/2": story, "b/3": other, "c/1": other, "c/2": story, "c/3": story}
+    pages = spark.createDataFrame([(i, f"http://{url}", h) for i, (url, h) in enumerate(html.items())], "page_id long, url string, html string").coalesce(1)
+    got = [r.text for r in page_text.page_texts(pages).orderBy("page_id").collect()]
+    assert got[:2] == ["Menu A story told twice"] * 2
+    assert got[2:] == ["A story told twice", "A story told twice", "Another story", "Another story", "A story told twice", "A story told twice"]
+
+
 def test_vectors_agree_with_brute_force(spark):
     rng = np.random.default_rng(5)
     rows = rng.standard_normal((300, 16))
