@@ -5,12 +5,16 @@ text's evidence is the difference of its two log-likelihoods per word. Both
 models count contexts instead of occurrences, in the Kneser-Ney way: a word
 counts once for each different word before it, a pair of words once for each
 different word before the pair, and only where a text first uses it. So neither a
-text copied a thousand times nor one that repeats itself says more than once. Pairs fall back to words, and words to one distribution counted over
-both classes. So does an expression whose counts in the two classes could differ
-by chance or differ little; it then says nothing for either class. Nor does one
-that ordinary texts use more: clean words around an insult don't excuse it. A
-logistic curve fitted on labelled texts that the counts left out turns the
-evidence into a probability.
+text copied a thousand times nor one that repeats itself says more than once.
+
+Each class lowers its counts by a discount and adds its share of ``BACKOFF``
+contexts that both classes have in common, so an expression seen a few times says
+a little and one seen by hundreds of toxic texts alone says much. Pairs fall back
+to their last word in the same way. Ratios up to ``APART`` count as equal
+likelihoods: topics and languages differ by as much between the classes, and clean
+words around an insult don't excuse it. A logistic curve fitted on labelled texts that
+the counts left out turns the evidence into a probability; it weighs them by how
+common their class is among all labels, whatever part of them was learnt from.
 
 Labels are learnt from a bounded sample, ``max_texts`` of each class, so the
 model has a bounded size and is broadcast. Scoring needs no shuffle.
@@ -32,10 +36,10 @@ from storeledger.session import new_run_dir
 DISCOUNT = 0.75
 #: Labelled texts of each class that a model learns from.
 MAX_TEXTS = 5000
-#: Standard deviations by which an expression's counts must differ from chance.
-CLEAR = 4.0
-#: Times that it must be likelier in toxic texts than in ordinary ones.
-APART = 4.0
+#: Contexts of every expression that the classes share by their sizes.
+BACKOFF = 5.0
+#: Times that an expression must be likelier in toxic texts to speak for them.
+APART = 4.5
 _START = np.uint64(1)
 _PAIR = np.uint64(0xA24BAED4963EE407)
 
@@ -75,7 +79,8 @@ def _find(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 class ToxicityModel:
     """Expressions that toxic texts use more, by sorted hash, with the log of
     their toxic over their ordinary likelihood. All others have the same
-    likelihood in both classes."""
+    likelihood in both classes, but for pairs that their last word alone would
+    put among the first."""
 
     words: np.ndarray
     word_ratios: np.ndarray
@@ -135,31 +140,44 @@ def train(docs: DataFrame, labels: DataFrame, max_texts: int = MAX_TEXTS) -> Tox
     model = _model(spark.read.parquet(f"{run}/pairs"))
     shared = spark.sparkContext.broadcast(model)
     marks = rest.select("toxic", "text").mapInArrow(_evidence(shared), "toxic int, evidence double").toPandas()
-    model.slope, model.middle = _curve(marks["evidence"].to_numpy(), marks["toxic"].to_numpy())
+    toxic = marks["toxic"].to_numpy()
+    weight = np.array([max(1.0, sizes[c] / max_texts) for c in (0, 1)])[toxic] if len(toxic) else np.zeros(0)
+    model.slope, model.middle = _curve(marks["evidence"].to_numpy(), toxic, weight)
     return model
 
 
+def _log_ratio(n0: np.ndarray, n1: np.ndarray, odds: np.ndarray | float, share: float) -> np.ndarray:
+    """Log of the toxic over the ordinary likelihood of expressions with these
+    counts, where ``odds`` is that ratio for what they fall back to."""
+    toxic = np.maximum(n1 - DISCOUNT, 0) / share + BACKOFF * odds
+    ordinary = np.maximum(n0 - DISCOUNT, 0) / (1 - share) + BACKOFF
+    return np.log(toxic / ordinary)
+
+
 def _model(pairs: DataFrame) -> ToxicityModel:
     """Turn the contexts of word pairs in each class into a model."""
-    words = pairs.groupBy("word").agg(F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1"))
-    found = []
-    for table, keys in ((words, ["word"]), (pairs, ["before", "word"])):
-        n0, n1 = (float(n or 0) for n in table.agg(F.sum("n0"), F.sum("n1")).first())
-        share = n1 / max(n0 + n1, 1)
-        n = F.col("n0") + F.col("n1")
-        apart = (F.col("n1") - n * share - DISCOUNT) / F.sqrt(n * (share * (1 - share)) + 1)
-        clear = table.where(n > 2).where(apart > CLEAR).toArrow()
-        hashes = [clear.column(k).to_numpy().view(np.uint64) for k in keys]
-        c0, c1 = (clear.column(c).to_numpy().astype(float) for c in ("n0", "n1"))
-        # What the discount takes from a class goes to the shared distribution.
-        common = DISCOUNT * (c0 + c1) / max(n0 + n1, 1)
-        toxic, ordinary = (np.maximum(c - DISCOUNT, 0) / max(total, 1) + common for c, total in ((c1, n1), (c0, n0)))
-        key = hashes[0] if len(keys) == 1 else mix(hashes[0] * _PAIR + hashes[1])
-        ratios = np.log(toxic / ordinary)
-        order = np.argsort(key)
-        order = order[ratios[order] >= np.log(APART)]
-        found += [key[order], ratios[order]]
-    return ToxicityModel(*found)
+    words = pairs.groupBy("word").agg(F.count_if(F.col("n0") > 0).alias("n0"), F.count_if(F.col("n1") > 0).alias("n1")).toArrow()
+    # One pair in a few is seen more than once; the others add nothing to their words.
+    often = pairs.where(F.col("n0") + F.col("n1") > 1).toArrow()
+    keys = words.column("word").to_numpy().view(np.uint64)
+    n0, n1 = (words.column(c).to_numpy().astype(float) for c in ("n0", "n1"))
+    order = np.argsort(keys)
+    keys, ratios = keys[order], _log_ratio(n0, n1, 1.0, _share(n0, n1))[order]
+
+    before, last = (often.column(c).to_numpy().view(np.uint64) for c in ("before", "word"))
+    p0, p1 = (often.column(c).to_numpy().astype(float) for c in ("n0", "n1"))
+    of_word = ratios[_find(keys, last)[0]] if len(last) else np.zeros(0)
+    of_pair = _log_ratio(p0, p1, np.exp(of_word), _share(n0, n1))
+    ratios, of_word, of_pair = (np.where(x > np.log(APART), x, 0.0) for x in (ratios, of_word, of_pair))
+    told, changed = np.flatnonzero(ratios), np.flatnonzero(of_pair != of_word)
+    hashes = mix(before * _PAIR + last)[changed]
+    order = np.argsort(hashes)
+    return ToxicityModel(keys[told], ratios[told], hashes[order], of_pair[changed][order])
+
+
+def _share(n0: np.ndarray, n1: np.ndarray) -> float:
+    """The toxic part of all contexts, away from 0 and 1."""
+    return (n1.sum() + 1) / (n0.sum() + n1.sum() + 2)
 
 
 def _evidence(shared):
@@ -171,24 +189,25 @@ def _evidence(shared):
     return run
 
 
-def _curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _curve(evidence: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> tuple[float, float]:
     """Slope and middle of the logistic curve through labelled evidence.
 
     A weak pull towards a flat curve keeps classes that don't overlap finite.
+    Where the evidence doesn't rise with the label, no text reaches a half.
     """
-    if not 0 < toxic.sum() < len(toxic):
-        return 1.0, float(_scale(evidence).max(initial=0.0)) + 1.0
     evidence = _scale(evidence)
-    centre, spread = evidence.mean(), evidence.std() or 1.0
+    nothing = 1.0, float(evidence.max(initial=0.0)) + 10.0
+    if not 0 < toxic.sum() < len(toxic) or evidence.std() < 1e-9:
+        return nothing
+    centre, spread = evidence.mean(), evidence.std()
     x = np.stack([(evidence - centre) / spread, np.ones(len(evidence))], axis=1)
     w = np.zeros(2)
     for _ in range(50):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + np.diag([1e-2, 1e-6])
-        step = np.linalg.solve(hessian, x.T @ (toxic - p) - np.array([1e-2, 1e-6]) * w)
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + np.diag([1e-2, 1e-6])
+        step = np.linalg.solve(hessian, x.T @ (weight * (toxic - p)) - np.array([1e-2, 1e-6]) * w)
         w += np.clip(step, -2, 2)
-    slope = max(w[0], 1e-3)
-    return float(slope / spread), float(centre - w[1] / slope * spread)
+    return (float(w[0] / spread), float(centre - w[1] / w[0] * spread)) if w[0] > 1e-3 else nothing
 
 
 def toxicity(spark: SparkSession, model: ToxicityModel | None, text: str = "text") -> Column:
