@@ -1,22 +1,25 @@
 """Training sequences filled with lexically related documents.
 
-Documents become token ids with an end mark. Every full window of a long
-document is a sequence by itself; what is left at its end is packed with the
-ends of others. The longest ends open sequences, a block of them at a time. For
-each block all ends that are still unused are searched for the nearest by BM25,
-wherever they are stored, and these fill the window from the best one on. The
-last one is cut to fit, and its rest is packed like an end of its own, so only
-the last sequence is shorter than the window.
-
-A search compares each sequence with every unused end, so the work grows with
-the square of the number of documents.
+Documents become token ids with an end mark. Every full window of a long document
+is a sequence by itself; what is left at its end is packed with the ends of others.
+
+Ends are first brought in order of their rarest terms that others have as well, so
+that those with a rare term in common are stored side by side, and tasks get ranges
+of that order. A task holds a shard of the inverted index: the ``POOL`` ends next in
+order, with BM25 weights whose document frequencies are counted over all ends. The
+next end opens a sequence, the index returns the unused ends nearest to it by its
+``SEED_TERMS`` rarest terms, and they fill the window from the best one on. The last
+one is cut to fit, and its rest opens the next sequence. When most of a shard is
+used, further ends take the places of the used ones.
+
+So the work grows with the number of documents, and no task or driver holds more
+than one shard. What remains at the end of each task is packed once more together.
 """
 
 from __future__ import annotations
 
 import base64
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
 
@@ -30,50 +33,48 @@ from pyspark.sql import functions as F
 from storeledger.session import new_run_dir
 
 END = 0
-#: Sequences that are searched for at once, and texts of one index.
-BLOCK = INDEXED = 1 << 13
-#: So few texts are packed one sequence after the other.
-LAST_TEXTS = 1000
-#: Terms whose weights are kept for every text, and sequences scored at once.
-COMMON, SCORED = 1024, 256
+#: Ends in one shard of the index, and how many of them may be left when it is filled up.
+POOL, LEFT = 8192, 2048
+#: Terms that a seed is looked up by, and terms that order the ends.
+SEED_TERMS, ORDER_TERMS = 32, 3
+#: Neighbours that are sorted at once; a window seldom needs more.
+NEAR = 64
+#: Windows of remaining ends that one task packs at the end.
+LAST_WINDOWS = 1000
 K1, B = 1.2, 0.75
 #: How the byte-level vocabulary splits a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-_PIECE = "doc_id {id}, doc_tokens long, start long, ids binary, text long"
+#: The vocabulary's mark between texts has the id after the last rank, also inside a text.
+BETWEEN = "<|endoftext|>"
+_PIECE = "doc_id {id}, doc_tokens long, start long, ids binary"
+_COLUMNS = ["doc_id", "doc_tokens", "start", "ids"]
 
 
 @lru_cache(maxsize=2)
 def _encoder(ranks: bytes) -> tiktoken.Encoding:
     pairs = (line.split() for line in ranks.splitlines() if line)
-    return tiktoken.Encoding("documents", pat_str=SPLIT, special_tokens={},
-                             mergeable_ranks={base64.b64decode(token): int(rank) for token, rank in pairs})
+    known = {base64.b64decode(token): int(rank) for token, rank in pairs}
+    return tiktoken.Encoding("documents", pat_str=SPLIT, special_tokens={BETWEEN: len(known)}, mergeable_ranks=known)
 
 
 def _tokenize(ranks, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _encoder(ranks.value).encode_ordinary
-        # Ends are numbered from the task's own first number on.
-        number = TaskContext.get().partitionId() << 33
+        encoder = _encoder(ranks.value)
         for batch in batches:
-            rows, sizes, starts, ids, numbers, held = [], [], [], [], [], 0
+            rows, sizes, starts, ids, held = [], [], [], [], 0
             texts = batch.column(1)
             for i in range(len(texts)):
-                tokens = np.array([*encode(texts[i].as_py() or ""), END], dtype="<u4")
+                tokens = np.append(encoder.encode_to_numpy(texts[i].as_py() or "", allowed_special="all"), np.uint32(END)).astype("<u4")
                 for start in range(0, len(tokens), window):
                     rows.append(i)
                     sizes.append(len(tokens))
                     starts.append(start)
                     ids.append(tokens[start:start + window].tobytes())
-                    short = len(tokens) - start < window
-                    numbers.append(number if short else None)
-                    number += short
                 held += len(tokens)
                 if held > 1 << 21 or i == len(texts) - 1:
                     yield pa.RecordBatch.from_arrays(
-                        [batch.column(0).take(pa.array(rows)), pa.array(sizes, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary()),
-                         pa.array(numbers, pa.int64())],
-                        names=["doc_id", "doc_tokens", "start", "ids", "text"])
-                    rows, sizes, starts, ids, numbers, held = [], [], [], [], [], 0
+                        [batch.column(0).take(pa.array(rows)), pa.array(sizes, pa.int64()), pa.array(starts, pa.int64()), pa.array(ids, pa.binary())], names=_COLUMNS)
+                    rows, sizes, starts, ids, held = [], [], [], [], 0
     return run
 
 
@@ -89,221 +90,128 @@ def _frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array(seen[found])], names=["term", "documents"])
 
 
-@dataclass
-class Weights:
-    """What the weight of a term depends on besides its text."""
-
-    rarity: np.ndarray     # by term
-    mean_length: float
-
-    def __post_init__(self) -> None:
-        common = np.argsort(self.rarity, kind="stable")[:COMMON]
-        self.place = np.full(len(self.rarity), -1)
-        self.place[common] = np.arange(len(common))
-
-
-def distinct_terms(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``(text, term, times)`` for each term of each text."""
-    owner = np.repeat(np.arange(len(texts)), [len(text) for text in texts])
-    found, times = np.unique(owner << 32 | np.concatenate(texts), return_counts=True)
-    return found >> 32, found & 0xFFFFFFFF, times
+def _with_order(often):
+    """Each end with its rarest terms that other ends have too, the rarest first."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            order = np.zeros((len(batch), ORDER_TERMS), dtype=np.int32)
+            for i, ids in enumerate(batch.column(3)):
+                terms = np.unique(np.frombuffer(ids.as_buffer(), dtype="<u4"))
+                count = often.value[terms]
+                terms, count = terms[count > 1], count[count > 1]
+                best = terms[np.argsort(count, kind="stable")[:ORDER_TERMS]]
+                order[i, :len(best)] = best
+            yield pa.RecordBatch.from_arrays([*batch.columns, *(pa.array(order[:, k]) for k in range(ORDER_TERMS))],
+                                             names=[*_COLUMNS, *(f"term_{k}" for k in range(ORDER_TERMS))])
+    return run
 
 
 class Index:
-    """BM25 weights of texts by term; those of common terms as a full table."""
-
-    def __init__(self, texts: list[np.ndarray], weights: Weights) -> None:
-        self.count, self.place = len(texts), weights.place
-        owner, terms, times = distinct_terms(texts)
-        lengths = np.array([len(text) for text in texts])[owner]
-        weight = weights.rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths / weights.mean_length))
-        place = self.place[terms]
-        common = place >= 0
-        self.table = np.zeros((COMMON, len(texts)), dtype=np.float32)
-        self.table[place[common], owner[common]] = weight[common]
-        rare = np.flatnonzero(~common)
-        rare = rare[np.argsort(terms[rare], kind="stable")]
-        self.owner, self.weight = owner[rare], weight[rare]
-        self.first = np.searchsorted(terms[rare], np.arange(len(self.place) + 1))
-
-    def scores(self, owner: np.ndarray, terms: np.ndarray, count: int) -> np.ndarray:
-        """The BM25 score of every text for the terms of each of ``count`` others."""
-        place = self.place[terms]
-        common = place >= 0
-        there = np.zeros((count, COMMON), dtype=np.float32)
-        there[owner[common], place[common]] = 1
-        owner, terms = owner[~common], terms[~common]
-        begin, sizes = self.first[terms], self.first[terms + 1] - self.first[terms]
+    """A shard of the inverted index: BM25 weights of its texts by term."""
+
+    def __init__(self, texts: list[np.ndarray], rarity: np.ndarray, mean_length: float) -> None:
+        self.count = len(texts)
+        lengths = np.array([len(text) for text in texts])
+        found, times = np.unique(np.repeat(np.arange(len(texts)), lengths) << 32 | np.concatenate(texts), return_counts=True)
+        owner, terms = found >> 32, found & 0xFFFFFFFF
+        bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+        self.seeds = [part[np.argsort(-rarity[part], kind="stable")[:SEED_TERMS]]
+                      for part in (terms[bounds[i]:bounds[i + 1]] for i in range(len(texts)))]
+        weight = rarity[terms] * times * (K1 + 1) / (times + K1 * (1 - B + B * lengths[owner] / mean_length))
+        order = np.argsort(terms, kind="stable")
+        self.owner, self.weight = owner[order], weight[order]
+        self.known, first = np.unique(terms[order], return_index=True)
+        self.first = np.append(first, len(terms))
+
+    def scores(self, text: int) -> np.ndarray:
+        """The BM25 score of every text for the rarest terms of one."""
+        at = np.searchsorted(self.known, self.seeds[text])
+        begin, sizes = self.first[at], self.first[at + 1] - self.first[at]
         places = np.repeat(begin - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
-        rare = np.bincount(np.repeat(owner * self.count, sizes) + self.owner[places], self.weight[places], count * self.count)
-        return there @ self.table + rare.reshape(count, self.count).astype(np.float32)
+        return np.bincount(self.owner[places], self.weight[places], minlength=self.count)
 
 
-def _chosen(batches: Iterator[pa.RecordBatch], firsts: np.ndarray, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-    """Places and ids of the chosen texts; ``firsts`` has the place of each task's first one."""
-    for batch in batches:
-        numbers = batch.column(0).to_numpy()
-        places = firsts[numbers >> 33] + (numbers & ((1 << 33) - 1))
-        rows = np.flatnonzero(chosen[places])
-        yield places[rows], [np.frombuffer(batch.column(1)[i].as_buffer(), dtype="<u4") for i in rows.tolist()]
+def _nearest(scores: np.ndarray, unused: np.ndarray) -> Iterator[int]:
+    """Unused texts, the best first."""
+    rest = np.flatnonzero(unused)
+    while len(rest):
+        values = scores[rest]
+        best = np.argpartition(-values, NEAR)[:NEAR] if len(rest) > NEAR else np.arange(len(rest))
+        yield from rest[best[np.argsort(-values[best], kind="stable")]].tolist()
+        rest = np.delete(rest, best)
 
 
-def _fetch(firsts: np.ndarray, chosen):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for places, texts in _chosen(batches, firsts, chosen.value):
-            yield pa.RecordBatch.from_arrays([pa.array(places), pa.array([t.tobytes() for t in texts], pa.binary())], names=["place", "ids"])
-    return run
+def fill(texts: list[np.ndarray], begin: np.ndarray, index: Index, window: int, keep: int = 0) -> Iterator[list[tuple[int, int, int]]]:
+    """Sequences of ``(text, from, to)`` until at most ``keep`` texts are unused.
 
+    ``begin`` says how much of each text is used and is brought up to date. With
+    ``keep`` 0 the sequences hold every token once, and only the last may be short.
+    """
+    left = np.array([len(text) for text in texts]) - begin
+    count, first, seed = int(np.count_nonzero(left)), 0, None
+    while count > keep:
+        if seed is None:
+            first += int(np.argmax(left[first:] > 0))
+            seed = first
+        sequence, room, text = [], window, seed
+        near = None
+        while True:
+            take = min(room, int(left[text]))
+            sequence.append((text, int(begin[text]), int(begin[text]) + take))
+            begin[text] += take
+            left[text] -= take
+            room -= take
+            count -= not left[text]
+            if not room or not count:
+                break
+            near = near or _nearest(index.scores(seed), left > 0)
+            text = next(near)
+        yield sequence
+        # The rest of a text that was cut comes next.
+        seed = text if left[text] else None
 
-def _best(places: np.ndarray, scores: np.ndarray, near: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ``near`` best columns of each row."""
-    if scores.shape[1] <= near:
-        return places, scores
-    at = np.argpartition(scores, -near, axis=1)[:, -near:]
-    return np.take_along_axis(places, at, axis=1), np.take_along_axis(scores, at, axis=1)
 
+def _pack(rarity, mean_length: float, window: int, last: bool):
+    """Fill sequences from a stream of ends in order.
 
-def _search(firsts: np.ndarray, shared, weights, near: int):
-    """The nearest unused texts of a task, for each strip of sequences."""
+    A short last sequence of a task has no number unless this is the ``last`` time.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unused, owner, terms, count = shared.value
-        strips = range(0, count, SCORED)
-        bounds = np.searchsorted(owner, [*strips, count])
-
-        def out(places: np.ndarray, texts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            index = Index(texts, weights.value)
-            # Equal texts are told apart by chance, or equal seeds would all find the same few.
-            chance = np.random.default_rng(int(places[0])).random(len(texts) + SCORED, dtype=np.float32) * np.float32(1e-3)
-            chance = np.lib.stride_tricks.sliding_window_view(chance, len(texts))
-            for i, lo in enumerate(strips):
-                part, rows = slice(bounds[i], bounds[i + 1]), min(SCORED, count - lo)
-                scores = index.scores(owner[part] - lo, terms[part], rows) + chance[:rows]
-                found, scores = _best(np.broadcast_to(places, scores.shape), scores, near)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([i], pa.int32()), pa.array([rows], pa.int32()), pa.array([found.astype(np.int64).tobytes()], pa.binary()),
-                     pa.array([scores.tobytes()], pa.binary())], names=["strip", "n", "places", "scores"])
-
-        held, texts = [], []
-        for places, more in _chosen(batches, firsts, unused):
-            held.append(places)
-            texts += more
-            while len(texts) >= INDEXED:
-                places = np.concatenate(held)
-                yield from out(places[:INDEXED], texts[:INDEXED])
-                held, texts = [places[INDEXED:]], texts[INDEXED:]
-        if texts:
-            yield from out(np.concatenate(held), texts)
-    return run
-
+        number = TaskContext.get().partitionId() << 32
+        held, begin = None, np.zeros(0, dtype=np.int64)
+
+        def out(keep: int) -> Iterator[pa.RecordBatch]:
+            nonlocal held, begin, number
+            texts = [np.frombuffer(x.as_buffer(), dtype="<u4") for x in held.column("ids")]
+            starts = np.asarray(held.column("start"))
+            pieces = []
+            for sequence in fill(texts, begin, Index(texts, rarity.value, mean_length), window, keep):
+                offset, whole = 0, sum(end - start for _, start, end in sequence) == window
+                for text, start, end in sequence:
+                    pieces.append((text, starts[text] + start, texts[text][start:end].tobytes(), number * 4 + 1 + last if whole or last else None, offset))
+                    offset += end - start
+                number += 1
+            for lo in range(0, len(pieces), 4096):
+                rows, firsts, ids, numbers, offsets = zip(*pieces[lo:lo + 4096], strict=True)
+                part = held.select(_COLUMNS[:2]).take(pa.array(rows)).combine_chunks()
+                columns = [c.chunk(0) for c in part.columns]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(firsts, pa.int64()), pa.array(ids, pa.binary()), pa.array(numbers, pa.int64()), pa.array(offsets, pa.int64())],
+                                                 names=[*_COLUMNS, "sequence_id", "offset"])
+            unused = np.flatnonzero(begin < [len(text) for text in texts])
+            held, begin = held.take(pa.array(unused)), begin[unused]
 
-def _merge(near: int):
-    def run(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = None
         for batch in batches:
-            for n, places, scores in zip(batch.column("n").to_pylist(), batch.column("places"), batch.column("scores"), strict=True):
-                found = (np.frombuffer(places.as_buffer(), dtype=np.int64).reshape(n, -1), np.frombuffer(scores.as_buffer(), dtype=np.float32).reshape(n, -1))
-                best = found if best is None else _best(*(np.concatenate(pair, axis=1) for pair in zip(best, found, strict=True)), near)
-        order = np.argsort(-best[1], axis=1, kind="stable")
-        lists = np.take_along_axis(best[0], order, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([len(lists)], pa.int32()), pa.array([lists.tobytes()], pa.binary())],
-                                         names=["strip", "n", "places"])
+            for lo in range(0, len(batch), POOL - LEFT):
+                more = pa.Table.from_batches([batch.slice(lo, POOL - LEFT)]).select(_COLUMNS)
+                held = more if held is None else pa.concat_tables([held, more])
+                begin = np.concatenate([begin, np.zeros(len(more), dtype=np.int64)])
+                if len(held) >= POOL:
+                    yield from out(LEFT)
+        if held is not None and len(held):
+            yield from out(0)
     return run
 
 
-Sequence = list[tuple[int, int, int]]
-
-
-def fill(opened: list[Sequence], nearest: Callable[[int], np.ndarray], sizes: np.ndarray, begin: np.ndarray, window: int) -> tuple[list[Sequence], list[Sequence]]:
-    """Add the nearest texts to sequences of ``(text, from, to)``.
-
-    ``nearest`` gives the texts for the n-th sequence, best first, and ``begin``
-    how much of each text is used. Returns the full sequences and the others.
-    """
-    full, still = [], []
-    for n, sequence in enumerate(opened):
-        room = window - sum(end - start for _, start, end in sequence)
-        found = nearest(n)
-        for text in found[begin[found] < sizes[found]].tolist():
-            start = int(begin[text])
-            take = min(room, int(sizes[text]) - start)
-            sequence.append((text, start, start + take))
-            begin[text] += take
-            room -= take
-            if not room:
-                break
-        (still if room else full).append(sequence)
-    return full, still
-
-
-def _sequences(ends: DataFrame, weights: Weights, window: int) -> Iterator[list[Sequence]]:
-    """Sequences that hold every token of the ends once, in blocks; texts are named by their number."""
-    context = ends.sparkSession.sparkContext
-    table = ends.select("text", (F.length("ids") / 4).cast("int").alias("size")).toArrow().sort_by("text")
-    numbers, sizes = table["text"].to_numpy(), table["size"].to_numpy()
-    firsts = np.searchsorted(numbers, np.arange((numbers[-1] >> 33) + 1) << 33)
-    begin, opened, slow = np.zeros_like(sizes), [], 0
-    shared = context.broadcast(weights)
-
-    def named(sequences: list[Sequence]) -> list[Sequence]:
-        return [[(int(numbers[text]), start, end) for text, start, end in sequence] for sequence in sequences]
-
-    def ids_of(texts: np.ndarray) -> list[np.ndarray]:
-        chosen = np.zeros(len(sizes), dtype=bool)
-        chosen[texts] = True
-        got = ends.select("text", "ids").mapInArrow(_fetch(firsts, context.broadcast(chosen)), "place long, ids binary").toArrow()
-        found = {place: i for i, place in enumerate(got["place"].to_pylist())}
-        ids = got["ids"].combine_chunks()
-        return [np.frombuffer(ids[found[text]].as_buffer(), dtype="<u4") for text in texts.tolist()]
-
-    while True:
-        left = sizes - begin
-        unused = np.flatnonzero(left)
-        if len(unused) + len(opened) <= LAST_TEXTS:
-            break
-        # Half of the sequences that the unused texts can fill, so that the last ones have a choice as well.
-        tokens = int(left.sum())
-        room = sum(window - sum(end - start for _, start, end in sequence) for sequence in opened)
-        more = min(BLOCK - len(opened), (tokens - room) // (2 * window))
-        if more < 1 and not opened:
-            break
-        for text in unused[np.argsort(-left[unused], kind="stable")[:max(more, 0)]].tolist():
-            opened.append([(text, int(begin[text]), int(sizes[text]))])
-            begin[text] = sizes[text]
-        near = (8 * -(-window * len(unused) // tokens)) << slow
-        known = [np.unique(ids).astype(np.int32) for ids in ids_of(np.array([sequence[0][0] for sequence in opened]))]
-        owner, terms = np.repeat(np.arange(len(known), dtype=np.int32), [len(t) for t in known]), np.concatenate(known)
-        search = _search(firsts, context.broadcast((begin < sizes, owner, terms, len(opened))), shared, near)
-        found = (ends.select("text", "ids").coalesce(-(-2 * len(unused) // INDEXED))
-                 .mapInArrow(search, "strip int, n int, places binary, scores binary")
-                 .groupBy("strip").applyInArrow(_merge(near), "strip int, n int, places binary").toArrow().sort_by("strip"))
-        lists = [row for n, places in zip(found["n"].to_pylist(), found["places"], strict=True)
-                 for row in np.frombuffer(places.as_buffer(), dtype=np.int64).reshape(n, -1)]
-        before = len(opened)
-        full, opened = fill(opened, lists.__getitem__, sizes, begin, window)
-        slow += 2 * len(full) < before
-        yield named(full)
-
-    texts = np.unique(np.concatenate([unused, np.array([sequence[0][0] for sequence in opened], dtype=np.int64)]))
-    ids = ids_of(texts)
-    index = Index(ids, weights)
-
-    def nearest(sequence: Sequence) -> np.ndarray:
-        terms = np.unique(ids[int(np.searchsorted(texts, sequence[0][0]))]).astype(np.int64)
-        return texts[np.argsort(-index.scores(np.zeros_like(terms), terms, 1)[0], kind="stable")]
-
-    last = None
-    while opened or (begin[texts] < sizes[texts]).any():
-        if not opened:
-            # The rest of a text that was cut comes next.
-            text = last if last is not None and begin[last] < sizes[last] else int(texts[np.argmax(sizes[texts] - begin[texts])])
-            opened = [[(text, int(begin[text]), int(sizes[text]))]]
-            begin[text] = sizes[text]
-        sequence = opened.pop(0)
-        fill([sequence], lambda _, s=sequence: nearest(s), sizes, begin, window)
-        last = sequence[-1][0]
-        yield named([sequence])
-
-
 def pack_documents(docs: DataFrame, ranks_file: str | Path, window: int = 1024) -> DataFrame:
     """Pack ``(doc_id, text)`` into sequences of at most ``window`` tokens.
 
@@ -320,13 +228,13 @@ def pack_documents(docs: DataFrame, ranks_file: str | Path, window: int = 1024)
     spark = docs.sparkSession
     run = new_run_dir(spark, "packing")
     ranks = spark.sparkContext.broadcast(Path(ranks_file).read_bytes())
-    kind = dict(docs.dtypes)["doc_id"]
-    schema = _PIECE.format(id=kind)
-    docs.select("doc_id", "text").mapInArrow(_tokenize(ranks, window), schema).write.parquet(f"{run}/windows")
+    piece = _PIECE.format(id=dict(docs.dtypes)["doc_id"])
+    packed = f"{piece}, sequence_id long, offset long"
+    docs.select("doc_id", "text").mapInArrow(_tokenize(ranks, window), piece).write.parquet(f"{run}/windows")
     windows = spark.read.parquet(f"{run}/windows")
-    full = (windows.where("text is null").drop("text")
-            .withColumn("sequence_id", F.monotonically_increasing_id() * 2).withColumn("offset", F.lit(0).cast("long")))
-    rest = windows.where("text is not null")
+    short = F.length("ids") < 4 * window
+    full = windows.where(~short).withColumn("sequence_id", F.monotonically_increasing_id() * 4).withColumn("offset", F.lit(0).cast("long"))
+    rest = windows.where(short)
     count, tokens = rest.agg(F.count(F.lit(1)), F.sum(F.length("ids") / 4)).first()
     if not count:
         return full
@@ -334,27 +242,16 @@ def pack_documents(docs: DataFrame, ranks_file: str | Path, window: int = 1024)
     known = rest.select("ids").mapInArrow(_frequencies, "term int, documents long").groupBy("term").agg(F.sum("documents").alias("n")).toPandas()
     often = np.zeros(int(known["term"].max()) + 1)
     often[known["term"]] = known["n"]
-    weights = Weights(np.log(1 + (count - often + 0.5) / (often + 0.5)), tokens / count)
-    held, number = [], 0
-
-    def write() -> None:
-        columns = np.array(held, dtype=np.int64).T
-        plan = pa.table(dict(zip(["text", "begin", "end", "sequence_id", "offset"], columns, strict=True)))
-        spark.createDataFrame(plan).write.mode("append").parquet(f"{run}/plan")
-        held.clear()
-
-    for sequences in _sequences(rest, weights, window):
-        for sequence in sequences:
-            offset = 0
-            for text, begin, end in sequence:
-                held.append((text, begin, end, number * 2 + 1, offset))
-                offset += end - begin
-            number += 1
-        if len(held) > 1 << 20:
-            write()
-    if held:
-        write()
-    packed = rest.join(spark.read.parquet(f"{run}/plan"), "text").select(
-        "doc_id", "doc_tokens", (F.col("start") + F.col("begin")).alias("start"),
-        F.expr("substring(ids, cast(4 * begin + 1 as int), cast(4 * (end - begin) as int))").alias("ids"), "sequence_id", "offset")
-    return full.unionByName(packed)
+    rarity = spark.sparkContext.broadcast(np.log(1 + (count - often + 0.5) / (often + 0.5)))
+
+    order = [f"term_{k}" for k in range(ORDER_TERMS)]
+    # The hash divides copies of one text among tasks.
+    order.append(F.xxhash64("doc_id", "start"))
+    ordered = (rest.mapInArrow(_with_order(spark.sparkContext.broadcast(often)), f"{piece}, {', '.join(f'{term} int' for term in order[:-1])}")
+               .repartitionByRange(*order).sortWithinPartitions(*order))
+    ordered.mapInArrow(_pack(rarity, tokens / count, window, False), packed).write.parquet(f"{run}/first")
+    first = spark.read.parquet(f"{run}/first")
+    left = first.where("sequence_id is null")
+    tasks = -(-int(left.agg(F.coalesce(F.sum(F.length("ids") / 4), F.lit(0))).first()[0]) // (LAST_WINDOWS * window))
+    left.select(_COLUMNS).coalesce(max(tasks, 1)).mapInArrow(_pack(rarity, tokens / count, window, True), packed).write.parquet(f"{run}/last")
+    return full.unionByName(first.where("sequence_id is not null")).unionByName(spark.read.parquet(f"{run}/last"))

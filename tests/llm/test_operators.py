@@ -113,8 +113,7 @@ def test_packing_is_an_exact_round_trip(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = Path(os.environ["TOKENIZER_DIR"])
     known = tokenizers.Tokenizer.from_file(str(folder / "byte_bpe_50k.json"))
-    known.encode_special_tokens = True
-    rows = [r for r in ODD if r[0] != 9] + [(30, "<|endoftext|> é　漢字 🙂", "a")]
+    rows = [r for r in ODD if r[0] != 9] + [(30, "<|endoftext|> é　漢字 🙂 a<|endoftext|><|endoftext|>b", "a")]
     pieces = packing.pack_documents(documents(spark, rows), folder / "byte_bpe_50k.tiktoken", 64).toPandas()
     for i, t, _ in rows:
         own = pieces[pieces.doc_id == i] if i else pieces[pieces.doc_id.isna()]
