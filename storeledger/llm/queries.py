@@ -9,9 +9,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storeledger.llm import embedding_duplicates, maxent_lm, mixing, packing, page_text, toxicity, url_filter
+from storeledger.llm import embedding_duplicates, maxent_lm, mixing, packing, page_text, ranked_search, toxicity, url_filter, whitening
 from storeledger.llm import near_duplicates as near
 from storeledger.llm import quality_rules as quality
+from storeledger.session import new_run_dir
 
 #: In the folder that TOKENIZER_DIR names.
 VOCABULARY = "byte_bpe_50k.tiktoken"
@@ -76,3 +77,34 @@ def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{source_dir}/documents.parquet")
     model, counts = maxent_lm.train(docs.where(~held_out))
     return maxent_lm.score_texts(docs, model, counts).withColumn("held_out", held_out)
+
+
+def ranked_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(*(spark.read.parquet(f"{source_dir}/{name}.parquet") for name in ("documents", "benchmark")))
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to eight whitened components of every embedding, a row for each.
+
+    Entries are first rounded to whole numbers, so that sums over any number of
+    vectors are exact. ``deviation`` is the squared distance from the mean, times
+    the squared number of vectors; null if that is beyond a long.
+    """
+    vectors = whitening.usable(spark.read.parquet(f"{source_dir}/embeddings.parquet").select("vec_id", "embedding"), "embedding")
+    whole = F.transform("embedding", lambda c: F.floor(c.cast("double") * 1024).cast("long") + 100_000)
+    path = f"{new_run_dir(spark, 'whitening')}/vectors"
+    vectors.select("vec_id", whole.alias("x")).write.parquet(path)
+    vectors = spark.read.parquet(path)
+    model = whitening.fit(vectors, "x")
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    n = F.lit(model.count).cast("long")
+    exact = lambda x: x.cast("decimal(19,0)")
+    squares = F.zip_with("x", F.array(*(F.lit(s).cast("long") for s in model.sums)), lambda x, s: (exact(n * x - s) * exact(n * x - s)).cast("decimal(38,0)"))
+    deviation = F.aggregate(squares, F.lit(0).cast("decimal(38,0)"), lambda total, x: (total + x).cast("decimal(38,0)")).try_cast("long")
+    parts = F.array(*(F.lit(float(v / model.variance)) for v in model.values)) if len(model.values) else F.array().cast("array<double>")
+    return (whitening.whiten(vectors, "x", model).withColumn("deviation", deviation)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+            .select("vec_id", (F.col("at") + 1).alias("component"), n.alias("n"), "deviation", "whitened",
+                    F.get(parts, F.col("at")).alias("explained"), F.lit(model.error).alias("identity_error")))
