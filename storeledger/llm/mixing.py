@@ -7,10 +7,11 @@ convex problem by Newton's method; its gradient and its matrix of second
 derivatives are summed by Spark over the documents, grouped beforehand by the
 constraints they fall under. Only sums per constraint reach the driver.
 
-Rates then become whole numbers of copies. Within small groups of one source,
-from the longest document to the shortest, a document gets its extra copy as
-soon as half of it is owed, so what a group takes misses its due by no more than
-a short document.
+Rates then become whole numbers of copies. Within groups of one source, from the
+longest document to the shortest, a document gets its extra copy as soon as half of
+it is owed. What one very long document leaves open or takes too much changes the
+rate of all shorter ones, so what a group takes misses its due by no more than a
+short document.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from storeledger.session import new_run_dir
 
-GROUP_ROWS = 1000
+GROUP_ROWS = 20_000
 
 
 def share_out(sizes: Mapping[str | None, int], weights: Sequence[float], most: float) -> dict[str | None, float]:
@@ -71,18 +72,26 @@ def balance(sized: DataFrame, targets: Mapping[str, Mapping[str | None, float]],
         for c in columns:
             rows = [(v, i, float(at[i])) for i, (column, v) in enumerate(places) if column == c]
             known = spark.createDataFrame(rows, f"_v {dict(cells.dtypes)[c]}, _i_{c} int, _at_{c} double")
-            rated = rated.join(F.broadcast(known), F.col(c).eqNullSafe(F.col("_v"))).drop("_v")
+            rated = rated.join(known, F.col(c).eqNullSafe(F.col("_v"))).drop("_v")
         mass = F.col("tokens") * F.exp(sum((F.col(f"_at_{c}") for c in columns), F.lit(0.0)))
-        places_of = F.array(*(F.col(f"_i_{c}") for c in columns))
-        pairs = (rated.select(mass.alias("mass"), places_of.alias("all")).select("mass", "all", F.explode("all").alias("i"))
-                 .select("mass", "i", F.explode("all").alias("j")).groupBy("i", "j").agg(F.sum("mass").alias("mass")))
-        matrix = np.zeros((len(places), len(places)))
-        for i, j, value in pairs.collect():
-            matrix[i, j] = value
-        missing = want - np.diag(matrix)
+        if len(columns) == 1:  # constraints that share no row: the matrix is diagonal
+            reached = np.zeros(len(places))
+            for i, value in rated.groupBy(f"_i_{columns[0]}").agg(F.sum(mass)).collect():
+                reached[i] = value
+            missing = want - reached
+            step = missing / reached
+        else:
+            places_of = F.array(*(F.col(f"_i_{c}") for c in columns))
+            pairs = (rated.select(mass.alias("mass"), places_of.alias("all")).select("mass", "all", F.explode("all").alias("i"))
+                     .select("mass", "i", F.explode("all").alias("j")).groupBy("i", "j").agg(F.sum("mass").alias("mass")))
+            matrix = np.zeros((len(places), len(places)))
+            for i, j, value in pairs.collect():
+                matrix[i, j] = value
+            missing = want - np.diag(matrix)
+            step = np.linalg.lstsq(matrix, missing, rcond=None)[0]
         if np.all(np.abs(missing) <= tolerance * want):
             break
-        at += np.clip(np.linalg.lstsq(matrix, missing, rcond=None)[0], -2, 2)
+        at += np.clip(step, -2, 2)
     found = {c: dict.fromkeys(targets[c], float("-inf")) for c in columns}
     for (c, v), value in zip(places, at, strict=True):
         found[c][v] = min(float(value), float(np.log(most))) if len(columns) == 1 else float(value)
@@ -91,17 +100,26 @@ def balance(sized: DataFrame, targets: Mapping[str, Mapping[str | None, float]],
 
 def _copies(most: int):
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        group, owed = None, 0.0
+        # ``due`` and ``left`` are the tokens that the rest of a group shall give and has.
+        group, owed, due, left = None, 0.0, 0.0, 0
         for frame in frames:
             copies = []
-            for key, size, rate in zip(zip(frame["_source"], frame["_group"], strict=True), frame["size"], frame["rate"], strict=True):
+            for key, size, rate, total in zip(zip(frame["_source"], frame["_group"], strict=True), frame["size"], frame["rate"], frame["total"], strict=True):
                 if key != group:
-                    group, owed = key, 0.0
-                whole = floor(rate + 1e-9)
-                owed += max(rate - whole, 0.0) * size
-                extra = size > 0 and owed >= size / 2 and whole < most
+                    group, owed, due, left = key, 0.0, rate * total, total
+                if not size:
+                    copies.append(min(round(rate), most))
+                    continue
+                now = min(max(due / left, 0.0), most)
+                whole = floor(now + 1e-9)
+                left -= size
+                # What one document more than this owes is in the rate already.
+                owed = min(max(owed, -size), size) + max(now - whole, 0.0) * size
+                others_do = (whole + 1) * size > due and due - whole * size <= most * left
+                extra = owed >= size / 2 and whole < most and not others_do
                 owed -= size * extra
-                copies.append(min(whole + extra, most))
+                due -= size * (whole + extra)
+                copies.append(whole + extra)
             yield frame.assign(copies=copies)[["doc_id", "source", "size", "copies"]]
     return run
 
@@ -127,12 +145,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most: int
     multipliers = balance(sized, {"source": targets}, most)["source"] if sources else {}
     rows = [(r.source, r.tokens, float(targets[r.source]), min(float(np.exp(multipliers[r.source])), float(most)),
              -(-r.rows // GROUP_ROWS)) for r in sources]
-    # One row for each source.
-    rates = F.broadcast(spark.createDataFrame(rows, "_source string, source_size long, target double, rate double, groups int"))
+    # One row for each source, and one for each group.
+    rates = spark.createDataFrame(rows, "_source string, source_size long, target double, rate double, groups int")
     rated = sized.join(rates, F.col("source").eqNullSafe(F.col("_source")))
-    dealt = (rated.select("doc_id", "source", "size", "rate", F.coalesce(F.xxhash64("_source"), F.lit(0)).alias("_source"),
-                          F.pmod(F.xxhash64("doc_id", "size"), F.col("groups")).alias("_group"))
-             .repartition("_source", "_group").sortWithinPartitions("_source", "_group", F.desc("size"), "doc_id"))
+    dealt = rated.select("doc_id", "source", "size", "rate", F.coalesce(F.xxhash64("_source"), F.lit(0)).alias("_source"),
+                         F.pmod(F.xxhash64("doc_id", "size"), F.col("groups")).alias("_group"))
+    totals = dealt.groupBy("_source", "_group").agg(F.sum("size").alias("total"))
+    dealt = (dealt.join(totals, ["_source", "_group"]).repartition("_source", "_group")
+             .sortWithinPartitions("_source", "_group", F.desc("size"), "doc_id"))
     kinds = dict(sized.dtypes)
     decided = dealt.mapInPandas(_copies(most), f"doc_id {kinds['doc_id']}, source {kinds['source']}, size long, copies int")
     return (decided.join(rates, F.col("source").eqNullSafe(F.col("_source")))

@@ -90,6 +90,18 @@ def test_mixture_meets_targets_and_runs_agree(spark):
     assert mixing.share_out({"a": 10, "b": 100}, (5, 1), 3) == {"a": 30.0, "b": 80.0}
 
 
+def test_very_long_documents_leave_their_share_to_others(spark):
+    # Word counts made up for the test: one document has more than its source shall give.
+    sizes = [(0, "a", 200_000), *((i, "a", 40) for i in range(1, 3000)), *((i, "b", 3000) for i in range(3000, 3030)), (3030, "c", 190_000), (3031, "c", 10_000)]
+    docs = spark.createDataFrame(sizes, "doc_id long, source string, n int").withColumn("text", F.repeat(F.lit("w "), F.col("n")))
+    rows = mixing.mix_sources(docs, (1, 1, 1)).collect()
+    for source, near in (("a", 0.001), ("b", 0.02)):
+        own = [r for r in rows if r.source == source]
+        assert abs(sum(r.copies * r.size for r in own) / own[0].target - 1) < near
+    short = Counter(r.copies for r in rows if r.source == "a" and r.size == 40)
+    assert len(short) <= 2
+
+
 def test_toxicity_on_held_out_texts(spark):
     # Made-up texts; the made-up word "grumph" stands for an insult.
     rows = [(i, text(i) + (" grumph! " + text(i + 1000, 5) if i % 4 == 0 else ""), "a") for i in range(400)]
