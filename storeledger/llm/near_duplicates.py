@@ -36,6 +36,8 @@ BANDS, BAND_ROWS = 25, 5
 SKETCH_BITS = 512
 PARITY_BITS = 1024
 BLOCK_ROWS = 256
+#: Rows of a class from which on they are spread over this many parts.
+LARGE_CLASS, SPREAD = 1000, 64
 
 _SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64))
 _MULTIPLIERS = (_SEEDS >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
@@ -153,8 +155,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     signed = spark.read.parquet(f"{run}/signatures")
 
     same = ["n", "set_a", "set_b"]
-    classes = signed.where("n > 0").groupBy(same).agg(F.min("id").alias("first_id"))
-    firsts = signed.join(classes, same).where("id = first_id")
+    signed.where("n > 0").groupBy(same).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{run}/classes")
+    classes = spark.read.parquet(f"{run}/classes")
+    firsts = signed.join(classes.select(F.col("first_id").alias("id"), *same), ["id", *same]).dropDuplicates(["id", *same])
     buckets = firsts.select("id", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("hub")).where("members > 1")
     buckets.join(shared, "key").write.parquet(f"{run}/buckets")
@@ -198,12 +201,23 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     links = links.union(confirmed(_across(rest, percent), True, "third"))
 
     parts = connected_components(links)
-    grouped = signed.join(classes, same, "left").join(parts, F.col("first_id") == F.col("node"), "left")
+    grouped = _with_class(signed.select("id", *same), classes, same).join(parts, F.col("first_id") == F.col("node"), "left")
     rows = grouped.select("id", "n", F.coalesce("component", "first_id", "id").alias("component"))
     return (rows.groupBy("id").agg(F.max("n").alias("n_shingles"), F.min("component").alias("component_id"))
             .select(F.col("id").alias("doc_id"), "n_shingles", "component_id", (F.col("id") == F.col("component_id")).alias("kept")))
 
 
+def _with_class(rows: DataFrame, classes: DataFrame, same: list[str]) -> DataFrame:
+    """``rows`` with the ``first_id`` of their class, null without one.
+
+    The rows of large classes are spread by id, and their class is repeated for each part.
+    """
+    large = classes.where(F.col("copies") >= LARGE_CLASS).select(*same, "first_id", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("part"))
+    spread = rows.withColumn("part", F.pmod(F.xxhash64("id"), F.lit(SPREAD)).cast("int")).join(large, [*same, "part"], "left").drop("part")
+    small = classes.where(F.col("copies") < LARGE_CLASS).select(*same, "first_id")
+    return spread.where("first_id is not null").unionByName(spread.where("first_id is null").drop("first_id").join(small, same, "left"))
+
+
 def _alike(percent: int) -> Column:
     """Whether the sets of ``a`` and ``b`` may be similar enough, by their bitmaps."""
     ones = lambda places: sum((F.bit_count(F.get("a_marks", F.lit(i)).bitwiseXOR(F.get("b_marks", F.lit(i)))) for i in places), F.lit(0))
