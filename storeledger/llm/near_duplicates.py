@@ -157,7 +157,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80,
     same = ["n", "set_a", "set_b"]
     signed.where("n > 0").groupBy(same).agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies")).write.parquet(f"{run}/classes")
     classes = spark.read.parquet(f"{run}/classes")
-    firsts = signed.join(classes.select(F.col("first_id").alias("id"), *same), ["id", *same]).dropDuplicates(["id", *same])
+    firsts = signed.join(classes.select(F.col("first_id").alias("id"), *same), ["id", *same])
     buckets = firsts.select("id", F.explode("bands").alias("key"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("members"), F.min("id").alias("hub")).where("members > 1")
     buckets.join(shared, "key").write.parquet(f"{run}/buckets")
