@@ -2,8 +2,9 @@
 
 Parquet tables accept no key or reference constraints, so each rule of the
 database schema is a job that lists the rows breaking it. Clean data gives
-empty results. Checks take tables without exact copies, except the key check,
-which counts every row since a key admits each value once.
+empty results. Key and reference checks take the tables as they are: a key admits
+each value once, and copies are removed from the few broken references only. The
+others take tables without exact copies.
 """
 
 from __future__ import annotations
@@ -70,8 +71,8 @@ def check_primary_key(raw_tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``child_table, fk_column, row_id, missing_id`` for each non-null
-    reference no parent row has; ``tables`` holds distinct rows of all five
-    source tables. Any parent row counts, accepted or not."""
+    reference no parent row has; ``tables`` holds all five source tables. Copies
+    of a row count once. Any parent row counts, accepted or not."""
     frames = []
     for child, column, parent in REFERENCES:
         refs = tables[child].filter(F.col(column).isNotNull())
@@ -79,7 +80,7 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
         # so a very frequent (and valid) id never meets a join on its own.
         missing = unknown_ids(refs, column, tables[parent], SOURCE_KEYS[parent])
         frames.append(
-            refs.join(missing, F.col(column) == F.col("_unknown"), "left_semi")
+            refs.join(missing, F.col(column) == F.col("_unknown"), "left_semi").dropDuplicates()
             .select(F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"),
                     F.col(SOURCE_KEYS[child]).alias("row_id"),
                     F.col(column).alias("missing_id")))

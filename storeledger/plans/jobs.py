@@ -89,8 +89,8 @@ def dedupe_repeated_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ integrity ---
 
-def _distinct_tables(retail: Retail) -> dict[str, DataFrame]:
-    return {name: retail.table(name) for name in SOURCE_SCHEMAS}
+def _raw_tables(sources: RetailSources) -> dict[str, DataFrame]:
+    return {name: sources.table(name) for name in SOURCE_SCHEMAS}
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,12 +99,11 @@ def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_primary_key(spark: SparkSession, source_dir: str) -> DataFrame:
-    sources = RetailSources.read(spark, source_dir)
-    return integrity.check_primary_key({n: sources.table(n) for n in SOURCE_SCHEMAS})
+    return integrity.check_primary_key(_raw_tables(RetailSources.read(spark, source_dir)))
 
 
 def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
-    return integrity.check_foreign_keys(_distinct_tables(_retail(spark, source_dir)))
+    return integrity.check_foreign_keys(_raw_tables(RetailSources.read(spark, source_dir)))
 
 
 def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -114,11 +113,10 @@ def check_domains(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def integrity_report(spark: SparkSession, source_dir: str) -> DataFrame:
     retail = _retail(spark, source_dir)
-    sources = retail.sources
-    tables = _distinct_tables(retail)
+    tables = _raw_tables(retail.sources)
     return integrity.integrity_report(
         integrity.check_not_null({"purchases": retail.orders, "purchase_lines": retail.lines}),
-        integrity.check_primary_key({n: sources.table(n) for n in SOURCE_SCHEMAS}),
+        integrity.check_primary_key(tables),
         integrity.check_foreign_keys(tables),
         integrity.check_domains({f: retail.table(f) for f in FEEDS}))
 
@@ -234,7 +232,7 @@ def repeated_cart_articles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _retail(spark, source_dir)
-    return reports.orders_without_lines(r.orders, r.lines)
+    return reports.orders_without_lines(r.orders, r.sources.purchase_lines)
 
 
 def order_size_histogram(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -285,7 +283,7 @@ def orders_of_customer(spark: SparkSession, source_dir: str,
 
 def approx_distinct_buyers_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
     r = _retail(spark, source_dir)
-    return approx.approx_distinct_buyers_by_store(r.orders, r.stores)
+    return approx.approx_distinct_buyers_by_store(r.sources.purchases, r.stores)
 
 
 def approx_age_quantiles_by_store(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -230,10 +230,10 @@ def order_size_histogram(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def amount_histogram(lines: DataFrame) -> DataFrame:
     """``amount, line_count, share`` over distinct lines, null as its own row."""
-    total = lines.select(F.count(F.lit(1))).scalar()
-    return (lines.groupBy("amount").agg(F.count(F.lit(1)).alias("line_count"))
-            .select("amount", "line_count",
-                    (F.col("line_count").cast("double") / total).alias("share")))
+    counts = lines.groupBy("amount").agg(F.count(F.lit(1)).alias("line_count"))
+    # One row for each amount.
+    total = F.sum("line_count").over(Window.partitionBy())
+    return counts.select("amount", "line_count", (F.col("line_count").cast("double") / total).alias("share"))
 
 
 # ------------------------------------------------------- further reports ---
