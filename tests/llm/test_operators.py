@@ -155,6 +155,15 @@ def test_page_text(spark):
     assert page_text.shared_lines(list("abcbd"), list("bcd")) == {1, 2, 4}
 
 
+@pytest.mark.parametrize(("html", "text"), [
+    ("<p class='ad'>x<p>body</p>", "body"), ("<p class=ad>x<script>'<p>'</script> y</p>body", "body"), ("<p class=ad>x <b>y</b><div>body</div>", "body"),
+    ("<ul><li class=share>x<li>one<li class=share><ul><li>x</li></ul>x</ul>two", "one two"), ("<ul><li class=share>x</li><li>one</li></ul>", "one"),
+    ("a<svg/>b <svg class='i'><p>x</p></svg>c", "ab c"), ('<h2 id="search">Search trees</h2><h2 class="search">x</h2><div id="search">x</div>', "Search trees"),
+    ("<nav><p>x</nav><nav>x<nav>x</nav>x</nav>body", "body")])
+def test_unclosed_and_closed_elements(html, text):
+    assert " ".join(page_text.lines(f"<article>{html}</article>")[0]) == text
+
+
 def test_copies_of_a_page_keep_their_text(spark):
     story, other = "<div>Menu</div><p>A story told twice</p>", "<div>Menu</div><p>Another story</p>"
     html = {"a/1": story, "a/2": story, "b/1": story, "b/2": story, "b/3": other, "c/1": other, "c/2": story, "c/3": story}
