@@ -12,7 +12,10 @@ word form, and share their group's chance by how often they occur. Those counts
 cover every word of the training texts, however many there are.
 
 Weights start from plain word frequencies. Every task then follows the gradient
-over its own training texts, and the changes are averaged by number of words.
+over its own training texts. The changes of each feature are averaged, by number of
+words, over the tasks that saw it. Until it settles, a weight moves with the root of
+its steps, so the average counts by the root of the number of tasks that it would have
+taken to settle; a weight that has settled in every task counts once.
 """
 
 from __future__ import annotations
@@ -40,6 +43,8 @@ CLASS_ROWS, MEMBER_ROWS = 1 << 13, 1 << 16
 AT_HAND = 1 << 18
 BATCH = 8192
 RATE, CALM = 0.15, 4.0
+#: Squared gradients of a feature, summed over its steps, at which it has settled.
+SETTLED = 30.0
 _LOG = np.log(10)
 _ONES = np.ones(MEMBERS, dtype=np.float32)
 
@@ -165,20 +170,27 @@ def _train(shared):
                 seen += len(outcomes)
         if seen:
             change = np.concatenate([tables[0] - model.by_class, tables[1] - model.by_member])
+            seen_rows = np.concatenate([s.mean(axis=1) for s in squares])
             strips = range(0, len(change), 1024)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(strips, pa.int32()), pa.array([seen] * len(strips), pa.int64()),
-                 pa.array([change[i:i + 1024].astype(np.float16).tobytes() for i in strips], pa.binary())], names=["strip", "tokens", "change"])
+                 pa.array([change[i:i + 1024].astype(np.float16).tobytes() for i in strips], pa.binary()),
+                 pa.array([seen_rows[i:i + 1024].tobytes() for i in strips], pa.binary())], names=["strip", "tokens", "change", "rows"])
     return run
 
 
 def _average(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, tokens = 0.0, 0
+    total, tokens, tasks, squares = 0.0, 0.0, 0, 0.0
     for batch in batches:
-        for n, change in zip(batch.column("tokens").to_pylist(), batch.column("change"), strict=True):
-            total = total + np.frombuffer(change.as_buffer(), dtype=np.float16).astype(np.float64) * n
-            tokens += n
-    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([(total / tokens).astype(np.float32).tobytes()], pa.binary())],
+        for n, change, rows in zip(batch.column("tokens").to_pylist(), batch.column("change"), batch.column("rows"), strict=True):
+            rows = np.frombuffer(rows.as_buffer(), dtype=np.float32)[:, None]
+            total = total + np.frombuffer(change.as_buffer(), dtype=np.float16).astype(np.float64).reshape(len(rows), -1) * n
+            tokens = tokens + (rows > 0) * float(n)
+            tasks = tasks + (rows > 0)
+            squares = squares + rows
+    mean = squares / np.maximum(tasks, 1)
+    total *= np.sqrt(np.clip(1 + SETTLED / np.maximum(mean, 1e-9), 1, np.maximum(tasks, 1)))
+    yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([(total / np.maximum(tokens, 1)).astype(np.float32).tobytes()], pa.binary())],
                                      names=["strip", "change"])
 
 
@@ -225,7 +237,7 @@ def train(texts: DataFrame, rounds: int = 1) -> tuple[MaxentModel, DataFrame]:
     counts = spark.read.parquet(f"{run}/counts")
     model = _start(counts, texts.count())
     for _ in range(rounds):
-        changes = texts.mapInArrow(_train(spark.sparkContext.broadcast(model)), "strip int, tokens long, change binary")
+        changes = texts.mapInArrow(_train(spark.sparkContext.broadcast(model)), "strip int, tokens long, change binary, rows binary")
         strips = changes.groupBy("strip").applyInArrow(_average, "strip int, change binary").toArrow().sort_by("strip")
         if strips.num_rows:
             change = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.float32) for x in strips.column("change")]).reshape(-1, CLASSES)
