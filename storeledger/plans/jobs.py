@@ -18,7 +18,7 @@ from storeledger.operators.dedupe import distinct_rows
 from storeledger.operators.generate import DEFAULT_SEED
 from storeledger.operators.keys import dense_keys
 from storeledger.operators.loaders import rejected_records
-from storeledger.plans import approx, ingest, lookups, maintenance, reports, segments
+from storeledger.plans import approx, ingest, lookups, maintenance, persons, reports, segments
 from storeledger.plans.model import Retail
 from storeledger.schema import FEEDS, SOURCE_SCHEMAS
 from storeledger.session import new_run_dir
@@ -369,3 +369,9 @@ def remove_records(spark: SparkSession, source_dir: str, stores: Iterable[int] =
     """Delete records by id, with what depends on them, from a copy of the tables."""
     return maintenance.remove_records(spark, _retail(spark, source_dir), new_run_dir(spark, "removal"),
                                       stores, customers, articles, orders)
+
+
+def anonymise_orders(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Orders to share: no buyer can be told from k - 1 others."""
+    r = _retail(spark, source_dir)
+    return persons.anonymise_orders(spark, r.orders, r.customers, f"{new_run_dir(spark, 'shared')}/orders", k)
