@@ -1,7 +1,7 @@
 """Articles found by names as people type them.
 
 A typed word stands for the words of article names that differ from it by one
-character at most; words of up to three characters must be right. Names that hold one
+character at most, if one of the two has four characters or more. Names that hold one
 of the two rarest words of a typed text are then ranked by the weight of the words
 they share with it, rare words weighing more, against the weight of all words of
 both. The order of words plays no part.
@@ -34,8 +34,8 @@ def _meant(typed: DataFrame, known: DataFrame) -> DataFrame:
     """``typed, word, weight``: the known words that each typed word may stand for."""
     pairs = (typed.select("typed", F.explode(_forms("typed")).alias("form"))
              .join(known.select("word", "weight", F.explode(_forms("word")).alias("form")), "form").drop("form").distinct())
-    both_long = F.least(F.length("typed"), F.length("word")) >= SHORTEST_WITH_SLIPS
-    return (pairs.where((F.col("typed") == F.col("word")) | (both_long & (F.levenshtein("typed", "word") <= 1)))
+    long = F.greatest(F.length("typed"), F.length("word")) >= SHORTEST_WITH_SLIPS
+    return (pairs.where((F.col("typed") == F.col("word")) | (long & (F.levenshtein("typed", "word") <= 1)))
             .withColumn("weight", F.col("weight") * F.when(F.col("typed") == F.col("word"), 1.0).otherwise(SLIP)))
 
 
