@@ -2,9 +2,10 @@
 
 The next word is predicted in two steps, its class and then its place in the
 class, each by a softmax over a few numbers. What speaks for each outcome is the
-sum of weights of the context's features: the last word, the word before that
-without the one between, the one before both, and the last two together. Features
-are hashed into tables of fixed size.
+sum of weights of the context's features: the last word, the last two together, and
+the one before the last without it. Single words count by their outcome, which rare
+words share; the last word and the last two also count as they are, hashed into a
+table that grows with the number of types.
 
 The most frequent words and the end of a text are outcomes of their own. All
 other words are grouped by their last letter, which tells much about language and
@@ -38,11 +39,15 @@ _OUTCOMES = CLASSES * MEMBERS
 _GROUPS = 32                      # the last class: words by their last letter
 _HEAD = _OUTCOMES - _GROUPS - 1   # frequent words; outcome 0 is the end of a text
 _START = _OUTCOMES
-CLASS_ROWS, MEMBER_ROWS = 1 << 13, 1 << 16
+MEMBER_ROWS = 1 << 16
+#: The classes' table has a row for about eight types of the corpus, as powers of two
+#: within these bounds. Beyond the upper one, which keeps a task's copy at 8 MB, rare
+#: features share rows.
+LEAST_ROWS, MOST_ROWS = 1 << 12, 1 << 16
 #: Words whose counts every task has at hand; the counts of others are joined.
 AT_HAND = 1 << 18
 BATCH = 8192
-RATE, CALM = 0.15, 4.0
+RATE, CALM = 0.5, 10.0
 #: Squared gradients of a feature, summed over its steps, at which it has settled.
 SETTLED = 30.0
 _LOG = np.log(10)
@@ -105,22 +110,28 @@ def _with_ends(values: np.ndarray, counts: np.ndarray, end: int) -> np.ndarray:
     return out
 
 
-def _features(outcomes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _features(outcomes: np.ndarray, keys: np.ndarray, counts: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashed features of each outcome's context: those for classes (as rows of
-    their table), and those for members (to be combined with a class)."""
+    their table), and those for members (to be combined with a class).
+
+    ``keys`` are the words' hashes, ``rows`` the length of the classes' table."""
     begin = np.cumsum(counts + 1) - counts - 1
-    past = []
-    for back in (1, 2, 3):
-        x = np.full(len(outcomes), _START, dtype=np.int64)
-        x[back:] = outcomes[:-back]
+
+    def before(values: np.ndarray, back: int) -> np.ndarray:
+        x = np.full(len(values), _START, dtype=np.int64)
+        x[back:] = values[:-back]
         for i in range(back):
             at = begin + i
             x[at[at < begin + counts + 1]] = _START
-        past.append(x)
-    one, two, three = past
+        return x
+
+    one, two = before(outcomes, 1), before(outcomes, 2)
+    last, other = before(keys, 1).view(np.uint64), before(keys, 2).view(np.uint64)
     wide = _START + 1
-    pair = mix((one * wide + two).astype(np.uint64)) % np.uint64(CLASS_ROWS - 3 * wide - 1) + np.uint64(3 * wide + 1)
-    return (np.stack([np.zeros_like(one), one + 1, two + wide + 1, three + 2 * wide + 1, pair.astype(np.int64)], axis=1),
+    first = 2 * wide + 1
+    word = mix(last) % np.uint64(rows - first) + np.uint64(first)
+    pair = mix(mix(last) + other) % np.uint64(rows - first) + np.uint64(first)
+    return (np.stack([np.zeros_like(one), one + 1, two + wide + 1, word.astype(np.int64), pair.astype(np.int64)], axis=1),
             np.stack([one + 1, two + wide + 1], axis=1))
 
 
@@ -160,8 +171,9 @@ def _train(shared):
         squares = [np.zeros_like(t) for t in tables]
         for batch in batches:
             for piece in pieces(batch.column(0)):
-                outcomes = _with_ends(model.look_up(word_keys(piece))[0], piece.counts, 0)
-                for_class, for_member = _features(outcomes, piece.counts)
+                keys = word_keys(piece)
+                outcomes = _with_ends(model.look_up(keys)[0], piece.counts, 0)
+                for_class, for_member = _features(outcomes, _with_ends(keys.view(np.int64), piece.counts, 0), piece.counts, len(model.by_class))
                 for lo in range(0, len(outcomes), BATCH):
                     part = slice(lo, lo + BATCH)
                     classes, members = np.divmod(outcomes[part], MEMBERS)
@@ -218,7 +230,8 @@ def _start(counts: DataFrame, texts: int) -> MaxentModel:
     seen = np.zeros(_OUTCOMES)
     seen[0], seen[1:len(head) + 1], seen[-_GROUPS:] = texts + 1, n[head], sizes[:, 0] + 1
     seen = seen.reshape(CLASSES, MEMBERS)
-    by_class, by_member = np.zeros((CLASS_ROWS, CLASSES), np.float32), np.zeros((MEMBER_ROWS, MEMBERS), np.float32)
+    rows = min(max(1 << (types // 8).bit_length(), LEAST_ROWS), MOST_ROWS)
+    by_class, by_member = np.zeros((rows, CLASSES), np.float32), np.zeros((MEMBER_ROWS, MEMBERS), np.float32)
     with np.errstate(divide="ignore"):
         by_class[0] = np.maximum(np.log(seen.sum(axis=1) / seen.sum()), -1e4)
         by_member[:CLASSES] = np.maximum(np.log(seen), -1e4)
@@ -241,7 +254,7 @@ def train(texts: DataFrame, rounds: int = 1) -> tuple[MaxentModel, DataFrame]:
         strips = changes.groupBy("strip").applyInArrow(_average, "strip int, change binary").toArrow().sort_by("strip")
         if strips.num_rows:
             change = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.float32) for x in strips.column("change")]).reshape(-1, CLASSES)
-            model = replace(model, by_class=model.by_class + change[:CLASS_ROWS], by_member=model.by_member + change[CLASS_ROWS:])
+            model = replace(model, by_class=model.by_class + change[:len(model.by_class)], by_member=model.by_member + change[len(model.by_class):])
     return model, counts
 
 
@@ -255,7 +268,7 @@ def _score(shared):
                 keys, texts = word_keys(piece), len(piece.counts)
                 found, counts = model.look_up(keys)
                 outcomes = _with_ends(found, piece.counts, 0)
-                for_class, for_member = _features(outcomes, piece.counts)
+                for_class, for_member = _features(outcomes, _with_ends(keys.view(np.int64), piece.counts, 0), piece.counts, len(model.by_class))
                 chance = np.empty(len(outcomes))
                 for lo in range(0, len(outcomes), BATCH):
                     part = slice(lo, lo + BATCH)
