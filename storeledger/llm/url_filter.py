@@ -17,13 +17,22 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: One of these is enough.
-STRICT_TERMS = ("adult", "casino", "escort", "hentai", "jackpot", "malware", "nude", "phishing", "porn", "roulette",
-                "sex", "spam", "viagra", "warez", "xxx")
-#: Two different ones are needed.
-SOFT_TERMS = ("ads", "bet", "bets", "betting", "bonus", "cheap", "click", "crack", "deal", "deals", "discount", "farm",
-              "free", "loan", "loans", "lottery", "pharmacy", "pill", "pills", "poker", "prize", "promo", "slots",
-              "track", "tracker", "win", "winner")
+#: One of these is enough: sexual content, gambling, medicines sold by spam, piracy, fraud.
+STRICT_TERMS = (
+    "adult", "bdsm", "blowjob", "camgirl", "camgirls", "escort", "escorts", "fetish", "hentai", "milf", "nude", "nudes", "porn", "porno", "pornstar", "sexcam",
+    "sexcams", "sextape", "swingers", "upskirt", "xxx",
+    "baccarat", "bets", "betting", "bookmaker", "bookmakers", "casino", "casinos", "jackpot", "jackpots", "roulette", "sportsbook",
+    "cialis", "levitra", "tramadol", "viagra", "xanax",
+    "cracked", "keygen", "keygens", "nulled", "warez",
+    "carding", "clickbait", "malware", "phishing", "spam", "spyware")
+#: Two different ones are needed, since each also has harmless uses.
+SOFT_TERMS = (
+    "babes", "cams", "dating", "erotic", "hookup", "hookups", "hot", "naked", "sex", "sexy", "singles", "strip", "teens", "webcam",
+    "bet", "blackjack", "bonus", "bonuses", "gamble", "gambling", "lottery", "odds", "poker", "slot", "slots", "spins", "wager", "win", "winner", "winners",
+    "diet", "drugstore", "enlargement", "meds", "pharmacy", "pill", "pills", "prescription", "steroids", "weightloss",
+    "activator", "crack", "download", "downloads", "hack", "hacks", "serial", "torrent", "torrents", "unlock",
+    "bitcoin", "cash", "cheap", "cheapest", "crypto", "debt", "earn", "forex", "free", "giveaway", "loan", "loans", "payday", "prize", "prizes", "replica",
+    "ads", "adserver", "affiliate", "banner", "banners", "click", "clicks", "popup", "popups", "promo", "track", "tracker", "tracking")
 SOFT_HITS = 2
 
 

@@ -67,7 +67,9 @@ def test_quality_measures_and_ablation(spark):
         windows = [tuple(words[i:i + 5]) for i in range(len(words) - 4)]
         often = Counter(windows)
         repeated = {i + k for i, w in enumerate(windows) if often[w] > 1 for k in range(5)}
+        lines = [x for x in (t or "").split("\n") if re.search(r"[^\x20\x09-\x0D]", x)]
         assert (r.n_words, r.n_repeat_words, r.word_chars) == (len(words), len(repeated), sum(map(len, words)))
+        assert (r.n_symbols, r.n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)))
     report = {r.rule: r for r in quality_rules.ablation(found, quality_rules.STANDARD).collect()}
     assert report["few_words"].failed == 5 and report["repeated_passages"].failed >= 1
     assert quality_rules.keep_passing(documents(spark, rows)).columns == ["doc_id", "text", "source", "size"]
@@ -81,6 +83,14 @@ def test_urls(spark):
                    4: ("cheap-pills.org", "/", None, "block"), 5: ("cheapest.org", "/essex", None, "allow")}
 
 
+@pytest.mark.parametrize(("url", "blocked"), [
+    ("https://oak-farm.example/free-range-eggs", False), ("https://race-track.example/results", False), ("https://school.example/sex-education", False),
+    ("https://library.example/essex/analysis", False), ("https://news.example/a?topic=%63asino", True), ("https://cheap-pills.example/", True),
+    ("https://pills-pills.example/pills", False), ("https://ads.example/click?id=4", True), ("casino", True), ("", False), (None, False)])
+def test_vocabulary(url, blocked):
+    assert url_filter.judge()(url) == blocked
+
+
 def test_mixture_meets_targets_and_runs_agree(spark):
     rows = [(i, text(i, 20 + i % 90), "abc"[i % 7 % 3]) for i in range(600)] + ODD
     first = mixing.mix_sources(documents(spark, rows))
@@ -121,6 +131,23 @@ def test_language_model_is_a_better_guess_than_frequencies(spark):
     assert got[900].n_tokens == got[900].n_known == 1 and got[901].n_known == 1 and got[901].score < 0
 
 
+def test_frequency_score_agrees_with_brute_force(spark):
+    rows = [*ODD[:-3], (20, "A b\u00a0c B\tb\x0bd", "a"), (21, "é É 漢字 🙂 b", "a")]
+    learnt = [t for i, t, _ in rows if i % 2]
+    def tokens(t):
+        lower = re.sub("[A-Z]", lambda m: m.group().lower(), t or "")
+        return [*re.findall(r"[^\x20\x09-\x0D]+", lower), None]
+    counts = Counter(w for t in learnt for w in tokens(t))
+    total, types = sum(counts.values()), len(counts)
+    docs = documents(spark, rows)
+    model, found = maxent_lm.train(docs.where("doc_id % 2 = 1"))
+    got = {r.doc_id: r for r in maxent_lm.score_texts(docs, model, found).collect()}
+    for i, t, _ in rows:
+        own = tokens(t)
+        assert (got[i].n_tokens, got[i].n_known, got[i].train_tokens) == (len(own), sum(counts[w] > 0 for w in own), total)
+        assert got[i].base_score == pytest.approx(sum(np.log10((counts[w] + 1) / (total + types + 1)) for w in own), rel=1e-9)
+
+
 def test_packing_is_an_exact_round_trip(spark):
     tokenizers = pytest.importorskip("tokenizers")
     folder = Path(os.environ["TOKENIZER_DIR"])
@@ -182,8 +209,11 @@ def test_vectors_agree_with_brute_force(spark):
     links = (unit @ unit.T >= 0.9).sum(axis=1) - 1
     odd = [(900, None), (901, [0.0] * 16), (902, [None] * 16), (903, [float("nan")] * 16), (904, [1.0])]
     table = spark.createDataFrame([(i, r.tolist()) for i, r in enumerate(rows)] + odd, "vec_id long, embedding array<double>")
-    got = {r.vec_id: r.n_links for r in embedding_duplicates.near_vectors(table).collect()}
-    assert got == dict(enumerate(links.tolist())) | {i: 0 for i, _ in odd}
+    component = np.arange(300)
+    for _ in range(300):  # the smallest id reachable by links
+        component = np.where(unit @ unit.T >= 0.9, component, 300).min(axis=1)
+    got = {r.vec_id: (r.n_links, r.component_id) for r in embedding_duplicates.near_vectors(table).collect()}
+    assert got == {i: (n, c) for i, (n, c) in enumerate(zip(links.tolist(), component.tolist(), strict=True))} | {i: (0, i) for i, _ in odd}
 
 
 def test_revisits(spark):
@@ -195,6 +225,25 @@ def test_revisits(spark):
                    4: (1, "changed", None, None), 5: (None, "missing", None, None)}
 
 
+def test_revisits_of_one_address_over_many_ranges(spark):
+    rng = np.random.default_rng(6)
+    rows = [(i, f"http://{'hot' if i % 3 else i % 5}.org/", int(rng.integers(400)), "response" if rng.random() < 0.1 else "revisit", {}, str(i)) for i in range(3000)]
+    before = {}
+    for i, url, time, kind, _, _ in rows:
+        if kind == "revisit":
+            earlier = [(t, k) for k, u, t, other, _, _ in rows if u == url and other == "response" and t < time]
+            before[i] = max(earlier)[1] if earlier else None
+    previous = {name: spark.conf.get(name) for name in ("spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # keeps all ranges apart
+    spark.conf.set("spark.sql.shuffle.partitions", "16")
+    try:
+        records = spark.createDataFrame(rows, "record_id long, url string, time int, type string, headers map<string,string>, payload string")
+        assert {r.record_id: r.response_id for r in revisits.resolve_revisits(records).collect()} == before
+    finally:
+        for name, value in previous.items():
+            spark.conf.set(name, value)
+
+
 def test_empty_tables(spark):
     none = documents(spark, [])
     assert near_duplicates.drop_near_duplicates(none).count() == mixing.take_copies(none).count() == quality_rules.keep_passing(none).count() == 0
