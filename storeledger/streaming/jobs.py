@@ -80,6 +80,34 @@ def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
     return write
 
 
+def _store(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """A micro-batch's rows, written under its number and read back. A repeated
+    micro-batch replaces its own."""
+    folder = f"{path}/batch_id={batch_id}"
+    rows.write.mode("overwrite").parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+def _earlier(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """What micro-batches before this one stored under ``path``, with the columns of ``rows``."""
+    schema = T.StructType([*rows.schema, T.StructField("batch_id", T.LongType())])
+    return rows.sparkSession.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
+def _near(stored: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """``stored`` without keys outside the range of those in ``rows``. Ids mostly rise
+    as rows arrive, so Parquet's statistics let the scan skip most of what is old."""
+    low, high = rows.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).isNull() | F.col(key).between(low, high))
+
+
+def _unseen(batch: DataFrame, key: str, path: str, batch_id: int) -> DataFrame:
+    """The distinct rows of a micro-batch that no earlier one stored under ``path``."""
+    if not batch_id:
+        return batch.dropDuplicates()
+    return batch.subtract(_near(_earlier(batch, path, batch_id), batch, key))
+
+
 # ------------------------------------------------------------ reports ---
 
 def stream_order_count_by_store(spark: SparkSession, orders_folder: str, stores: DataFrame,
@@ -163,16 +191,27 @@ def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder:
                          files_per_batch: int | None = None) -> DataFrame:
     """Order detail rows emitted as orders and lines arrive in any order.
 
-    Both sides of the stream-stream join are kept in state until their
-    partner arrives; with no event time to expire them, they stay.
+    Both are stored as they arrive and wait there for their partner. A micro-batch
+    joins its new orders with all lines so far, and its new lines with earlier orders.
     """
-    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).dropDuplicates()
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
-    details = order_details(orders, lines, reference(articles))
-    result = f"{work_dir}/order_details"
-    _run(spark, details.writeStream.format("parquet").option("path", result)
-         .outputMode("append"), work_dir, "order_details")
-    return spark.read.parquet(result)
+    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).select(F.struct("*").alias("an_order"))
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).select(F.struct("*").alias("a_line"))
+    articles = reference(articles)
+    orders_path, lines_path, result = (f"{work_dir}/{name}" for name in ("arrived_orders", "arrived_lines", "order_details"))
+
+    def join(batch: DataFrame, batch_id: int) -> None:
+        new_orders = _store(_unseen(batch.where("an_order is not null").select("an_order.*"), "orderid", orders_path, batch_id), orders_path, batch_id)
+        new_lines = _store(_unseen(batch.where("a_line is not null").select("a_line.*"), "lineid", lines_path, batch_id), lines_path, batch_id)
+        details = order_details(new_orders, new_lines, articles)
+        if batch_id:
+            old_orders = _near(_earlier(new_orders, orders_path, batch_id), new_lines, "orderid")
+            old_lines = _near(_earlier(new_lines, lines_path, batch_id), new_orders, "orderid")
+            details = (details.unionByName(order_details(old_orders, new_lines, articles))
+                       .unionByName(order_details(new_orders, old_lines, articles)))
+        _store(details, result, batch_id)
+
+    _run(spark, orders.unionByName(lines, allowMissingColumns=True).writeStream.foreachBatch(join), work_dir, "order_details")
+    return spark.read.parquet(result).drop("batch_id")
 
 
 def _split_writer(accepted_path: str, quarantine_path: str,

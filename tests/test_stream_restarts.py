@@ -63,6 +63,16 @@ def test_order_details(spark, retail, in_two_runs):
     assert found == [(1, 1, 1, 1, 66), (1, 1, 2, 2, 45), (1, 1, 3, 2, 45), (1, 1, 4, 3, 10), (2, 1, 5, 1, 66), (2, 1, 6, 6, -45)]
 
 
+def test_arrived_rows_wait_on_disk(spark, retail, tmp_path):
+    """Rows that arrived take no executor memory, and partners find each other over many small batches."""
+    orders, lines, work = (tmp_path / name for name in ("orders", "lines", "work"))
+    for table, folder in (("purchases", orders), ("purchase_lines", lines)):
+        spark.createDataFrame(TABLES[table], SOURCE_SCHEMAS[table]).repartition(3).write.parquet(str(folder))
+    found = jobs.stream_order_details(spark, str(orders), str(lines), retail.articles, str(work), files_per_batch=1)
+    assert sorted(r.ordersarticlesid for r in found.collect()) == [1, 2, 3, 4, 5, 6]
+    assert not (work / "_progress" / "order_details" / "state").exists()
+
+
 def test_line_validation(spark, retail, in_two_runs, tmp_path):
     found = in_two_runs(lambda lines, work: jobs.stream_line_validation(
         spark, lines, retail.orders, retail.articles, work).select("lineid", "reasons"), "purchase_lines")
