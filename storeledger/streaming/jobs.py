@@ -19,7 +19,6 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -214,45 +213,33 @@ def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder:
     return spark.read.parquet(result).drop("batch_id")
 
 
-def _split_writer(accepted_path: str, quarantine_path: str,
-                  split: Callable[[DataFrame], tuple[DataFrame, DataFrame]]):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        # Two writes read the micro-batch; keep it so its plan runs once.
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        good, bad = split(batch)
-        good.write.mode("overwrite").parquet(f"{accepted_path}/batch_id={batch_id}")
-        bad.write.mode("overwrite").parquet(f"{quarantine_path}/batch_id={batch_id}")
-        batch.unpersist()
-    return write
-
-
 def stream_line_validation(spark: SparkSession, lines_folder: str, orders: DataFrame,
                            articles: DataFrame, work_dir: str,
                            files_per_batch: int | None = None) -> DataFrame:
     """Check lines as they arrive: valid lines go to the lines table, others
     with their reasons to the quarantine table. Returns every distinct line
     with ``reasons`` (empty for a valid line)."""
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch)
     order_ids = reference(orders.select(F.col("orderid").alias("_order_found")).distinct())
     article_ids = reference(articles.select(F.col("articleid").alias("_article_found")))
     article = F.col("article")
-    checked = (lines
-               .join(order_ids, F.col("orderid") == F.col("_order_found"), "left")
-               .join(article_ids, article == F.col("_article_found"), "left")
-               .select("lineid", "orderid", "article", "amount",
-                       reason_list((article.isNull(), "null:article"),
-                                (F.col("amount").isNull(), "null:amount"),
-                                (F.col("_order_found").isNull(), "missing:order"),
-                                (article.isNotNull() & F.col("_article_found").isNull(),
-                                 "missing:article")).alias("reasons")))
-
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return (batch.filter(F.size("reasons") == 0).drop("reasons"),
-                batch.filter(F.size("reasons") > 0))
-
-    lines_path, quarantine_path = f"{work_dir}/lines", f"{work_dir}/quarantine"
-    _run(spark, checked.writeStream.foreachBatch(
-        _split_writer(lines_path, quarantine_path, split)), work_dir, "line_validation")
+    checked_path, lines_path, quarantine_path = (f"{work_dir}/{name}" for name in ("checked", "lines", "quarantine"))
+
+    def check(batch: DataFrame, batch_id: int) -> None:
+        checked = (_unseen(batch, "lineid", checked_path, batch_id)
+                   .join(order_ids, F.col("orderid") == F.col("_order_found"), "left")
+                   .join(article_ids, article == F.col("_article_found"), "left")
+                   .select("lineid", "orderid", "article", "amount",
+                           reason_list((article.isNull(), "null:article"),
+                                    (F.col("amount").isNull(), "null:amount"),
+                                    (F.col("_order_found").isNull(), "missing:order"),
+                                    (article.isNotNull() & F.col("_article_found").isNull(),
+                                     "missing:article")).alias("reasons")))
+        checked = _store(checked, checked_path, batch_id)
+        _store(checked.filter(F.size("reasons") == 0).drop("reasons"), lines_path, batch_id)
+        _store(checked.filter(F.size("reasons") > 0), quarantine_path, batch_id)
+
+    _run(spark, lines.writeStream.foreachBatch(check), work_dir, "line_validation")
     valid = (spark.read.parquet(lines_path).drop("batch_id")
              .withColumn("reasons", F.array().cast("array<string>")))
     invalid = spark.read.parquet(quarantine_path).drop("batch_id")
@@ -264,12 +251,13 @@ def stream_load_customers(spark: SparkSession, records_folder: str, work_dir: st
     """Load customer feed records as they arrive with the batch load's rules:
     accepted customers are appended to the customers table, rejected records
     to the quarantine table. Returns the customers table."""
-    records = read_stream(spark, records_folder, SHOPPER_RECORDS, files_per_batch).dropDuplicates()
+    records = read_stream(spark, records_folder, SHOPPER_RECORDS, files_per_batch)
+    records_path, customers_path, quarantine_path = (f"{work_dir}/{name}" for name in ("records", "customers", "quarantine"))
 
-    def split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-        return load_customers(batch), rejected_records(batch, "shopper_records")
+    def load(batch: DataFrame, batch_id: int) -> None:
+        new = _store(_unseen(batch, "rec_no", records_path, batch_id), records_path, batch_id)
+        _store(load_customers(new), customers_path, batch_id)
+        _store(rejected_records(new, "shopper_records"), quarantine_path, batch_id)
 
-    customers_path, quarantine_path = f"{work_dir}/customers", f"{work_dir}/quarantine"
-    _run(spark, records.writeStream.foreachBatch(
-        _split_writer(customers_path, quarantine_path, split)), work_dir, "load_customers")
+    _run(spark, records.writeStream.foreachBatch(load), work_dir, "load_customers")
     return spark.read.parquet(customers_path).drop("batch_id")

@@ -79,6 +79,7 @@ def test_line_validation(spark, retail, in_two_runs, tmp_path):
     assert found == [(line, REASONS.get(line, [])) for line in range(1, 10)]
     stored = {name: sorted(r.lineid for r in spark.read.parquet(str(tmp_path / "work" / name)).collect()) for name in ("lines", "quarantine")}
     assert stored == {"lines": [1, 2, 3, 4, 5], "quarantine": [6, 7, 8, 9]}
+    assert not (tmp_path / "work" / "_progress" / "line_validation" / "state").exists()
 
 
 def test_load_customers(spark, in_two_runs):
