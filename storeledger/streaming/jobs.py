@@ -1,18 +1,13 @@
 """Streaming jobs over orders, lines and customer feed records.
 
-Exact repeats are removed with a streaming ``dropDuplicates`` over all
-columns: the set of rows seen so far lives in the state store (RocksDB when
-configured, which keeps it on local disk, partitioned by row hash across
-``spark.sql.shuffle.partitions``). The tables have no event time, so no
-watermark can bound that state; it grows with the distinct rows.
-
-Counting streams run in complete mode and overwrite their result table
-from ``foreachBatch``; their results have one row per store or article. Mean
-ages are summed per micro-batch and added up when read.
-Row-level streams append to Parquet through the file sink, whose commit log
-makes the output exactly-once, or, when a batch is split into accepted and
-quarantined rows, write both parts into a folder named by the batch id, so a
-replayed batch replaces its own output.
+Each micro-batch is stored under its number, without rows that an earlier one
+stored, so exact repeats count once across batches, and a micro-batch that is
+repeated after a stop replaces its own output. The tables have no event time that
+would let old rows be forgotten; stored as Parquet, they take disk instead of
+executor memory, and the scan skips those whose ids are far from the new ones.
+
+Reports add up sums per micro-batch when they are read. Spark's checkpoint
+keeps which files have been taken.
 """
 
 from __future__ import annotations
@@ -30,10 +25,6 @@ from storeledger.plans.model import order_details
 from storeledger.schema import PURCHASE_LINES, PURCHASES, SHOPPER_RECORDS
 from storeledger.session import new_run_dir
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_CHANGELOG = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
 
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 files_per_batch: int | None = None) -> DataFrame:
@@ -57,15 +48,7 @@ def reference(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _use_disk_state(spark: SparkSession) -> None:
-    current = spark.conf.get(_STATE_PROVIDER, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-        spark.conf.set(_CHANGELOG, "true")
-
-
 def _run(spark: SparkSession, writer, work_dir: str, name: str) -> None:
-    _use_disk_state(spark)
     query = (writer.option("checkpointLocation", f"{work_dir}/_progress/{name}")
              .trigger(availableNow=True).start())
     query.awaitTermination()
@@ -73,12 +56,6 @@ def _run(spark: SparkSession, writer, work_dir: str, name: str) -> None:
         raise query.exception()
 
 
-def _overwrite(path: str) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-    return write
-
-
 def _store(rows: DataFrame, path: str, batch_id: int) -> DataFrame:
     """A micro-batch's rows, written under its number and read back. A repeated
     micro-batch replaces its own."""
@@ -114,15 +91,16 @@ def stream_order_count_by_store(spark: SparkSession, orders_folder: str, stores:
                                 files_per_batch: int | None = None) -> DataFrame:
     """Per-store order count (orders with a buyer), kept up to date as
     orders arrive; returns ``storeid, name, customer_count``."""
-    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).dropDuplicates()
-    stores = reference(stores.select("storeid", "name"))
-    counts = (orders.join(stores, F.col("store") == F.col("storeid"))
-              .groupBy("storeid", "name")
-              .agg(F.count("customer").alias("customer_count")))
-    result = f"{work_dir}/order_count_by_store"
-    _run(spark, counts.writeStream.outputMode("complete").foreachBatch(_overwrite(result)),
-         work_dir, "order_count_by_store")
-    return spark.read.parquet(result)
+    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch)
+    seen_path, counts_path = f"{work_dir}/orders", f"{work_dir}/order_counts_by_store"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = _store(_unseen(batch, "orderid", seen_path, batch_id), seen_path, batch_id)
+        _store(new.groupBy("store").agg(F.count("customer").alias("orders")), counts_path, batch_id)
+
+    _run(spark, orders.writeStream.foreachBatch(add), work_dir, "order_count_by_store")
+    totals = spark.read.parquet(counts_path).groupBy("store").agg(F.sum("orders").alias("customer_count"))
+    return totals.join(stores, F.col("store") == F.col("storeid")).select("storeid", "name", "customer_count")
 
 
 def stream_avg_age_by_store(spark: SparkSession, orders_folder: str, stores: DataFrame,
@@ -132,19 +110,19 @@ def stream_avg_age_by_store(spark: SparkSession, orders_folder: str, stores: Dat
     arrive; returns ``storeid, name, avg_age``.
 
     Each micro-batch counts its new orders per store and buyer before it looks up
-    ages, so a buyer with very many orders is one row per store. Its sums are
-    stored under its number, and a repeated micro-batch replaces its own.
+    ages, so a buyer with very many orders is one row per store.
     """
-    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch).dropDuplicates()
+    orders = read_stream(spark, orders_folder, PURCHASES, files_per_batch)
     ages = reference(customers.select("customerid", "age"))
-    sums_path = f"{work_dir}/age_sums_by_store"
+    seen_path, sums_path = f"{work_dir}/orders", f"{work_dir}/age_sums_by_store"
 
     def add(batch: DataFrame, batch_id: int) -> None:
-        per_buyer = (batch.filter(F.col("store").isNotNull() & F.col("customer").isNotNull())
+        new = _store(_unseen(batch, "orderid", seen_path, batch_id), seen_path, batch_id)
+        per_buyer = (new.filter(F.col("store").isNotNull() & F.col("customer").isNotNull())
                      .groupBy("store", "customer").agg(F.count(F.lit(1)).alias("_orders")))
-        (per_buyer.join(ages, F.col("customer") == F.col("customerid"))
-         .groupBy("store").agg(F.sum(F.col("age") * F.col("_orders")).alias("age_total"), F.sum("_orders").alias("order_count"))
-         .write.mode("overwrite").parquet(f"{sums_path}/batch_id={batch_id}"))
+        _store(per_buyer.join(ages, F.col("customer") == F.col("customerid"))
+               .groupBy("store").agg(F.sum(F.col("age") * F.col("_orders")).alias("age_total"), F.sum("_orders").alias("order_count")),
+               sums_path, batch_id)
 
     _run(spark, orders.writeStream.foreachBatch(add), work_dir, "avg_age_by_store")
     totals = spark.read.parquet(sums_path).groupBy("store").agg(
@@ -158,19 +136,20 @@ def stream_units_by_article(spark: SparkSession, lines_folder: str, orders: Data
                             files_per_batch: int | None = None) -> DataFrame:
     """Lines and units per article over lines of existing orders, kept up to
     date as lines arrive; returns ``articleid, name, line_count, units``."""
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch)
     order_ids = reference(orders.select(F.col("orderid").alias("_order")).distinct())
-    names = reference(articles.select("articleid", "name"))
-    totals = (lines.join(order_ids, F.col("orderid") == F.col("_order"), "left_semi")
-              .join(names, F.col("article") == F.col("articleid"))
-              .groupBy("articleid", "name")
-              .agg(F.count(F.lit(1)).alias("line_count"), F.sum("amount").alias("_units")))
-    result_rows = totals.select("articleid", "name", "line_count",
-                                F.coalesce(F.col("_units"), F.lit(0)).cast("long").alias("units"))
-    result = f"{work_dir}/units_by_article"
-    _run(spark, result_rows.writeStream.outputMode("complete")
-         .foreachBatch(_overwrite(result)), work_dir, "units_by_article")
-    return spark.read.parquet(result)
+    seen_path, sums_path = f"{work_dir}/lines", f"{work_dir}/sums_by_article"
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = _store(_unseen(batch, "lineid", seen_path, batch_id), seen_path, batch_id)
+        _store(new.join(order_ids, F.col("orderid") == F.col("_order"), "left_semi")
+               .groupBy("article").agg(F.count(F.lit(1)).alias("lines"), F.sum("amount").alias("amounts")), sums_path, batch_id)
+
+    _run(spark, lines.writeStream.foreachBatch(add), work_dir, "units_by_article")
+    totals = spark.read.parquet(sums_path).groupBy("article").agg(
+        F.sum("lines").alias("line_count"), F.coalesce(F.sum("amounts"), F.lit(0)).cast("long").alias("units"))
+    return (totals.join(articles, F.col("article") == F.col("articleid"))
+            .select("articleid", "name", "line_count", "units"))
 
 
 # ---------------------------------------------------------- row streams ---
@@ -178,11 +157,11 @@ def stream_units_by_article(spark: SparkSession, lines_folder: str, orders: Data
 def stream_dedupe_lines(spark: SparkSession, lines_folder: str, work_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
     """Each distinct order line passed on once, however often it arrives."""
-    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch).dropDuplicates()
+    lines = read_stream(spark, lines_folder, PURCHASE_LINES, files_per_batch)
     result = f"{work_dir}/lines"
-    _run(spark, lines.writeStream.format("parquet").option("path", result).outputMode("append"),
+    _run(spark, lines.writeStream.foreachBatch(lambda batch, batch_id: _store(_unseen(batch, "lineid", result, batch_id), result, batch_id)),
          work_dir, "dedupe_lines")
-    return spark.read.schema(PURCHASE_LINES).parquet(result)
+    return spark.read.parquet(result).drop("batch_id")
 
 
 def stream_order_details(spark: SparkSession, orders_folder: str, lines_folder: str,

@@ -46,10 +46,11 @@ def test_avg_age_by_store(spark, retail, in_two_runs):
         (1, "Zest", Decimal("33.3333")), (2, "apple", Decimal(60)), (3, "Apple  ", Decimal(20)), (5, "Corner", Decimal(100))]
 
 
-def test_units_by_article(spark, retail, in_two_runs):
+def test_units_by_article(spark, retail, in_two_runs, tmp_path):
     assert in_two_runs(lambda lines, work: jobs.stream_units_by_article(
         spark, lines, retail.orders, retail.articles, work), "purchase_lines") == [
         (1, "Tea, Iced", 2, 3), (2, "foil", 2, 2), (3, "foil", 1, 5), (6, "Neg", 1, 0)]
+    assert not (tmp_path / "work" / "_progress" / "units_by_article" / "state").exists()
 
 
 def test_dedupe_lines(spark, in_two_runs):
