@@ -163,6 +163,26 @@ def test_packing_is_an_exact_round_trip(spark):
         assert sizes.sum() <= 64 and (s.offset == sizes.cumsum() - sizes).all()
 
 
+def test_packing_takes_few_texts_at_once(spark, monkeypatch):
+    tokenize = packing._tokenize
+
+    def watched(ranks, window):
+        run = tokenize(ranks, window)
+
+        def each(batches):
+            for batch in batches:
+                assert len(batch) <= 500
+                yield batch
+        return lambda batches: run(each(batches))
+
+    monkeypatch.setattr(packing, "_tokenize", watched)
+    docs = spark.range(0, 3000, 1, 1).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    pieces = packing.pack_documents(docs, Path(os.environ["TOKENIZER_DIR"]) / "byte_bpe_50k.tiktoken")
+    assert pieces.select("doc_id").distinct().count() == 3000
+    assert spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch") == before
+
+
 def test_related_documents_meet_in_large_tables(spark):
     # Made up for the test: 1,500 pairs that share words of their own.
     rows = [(i, " ".join(f"{w} {i % 1500}" for w in text(i % 1500, 12).split()), "a") for i in range(3000)]
