@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from storeledger.operators.joins import unknown_ids
 from storeledger.operators.loaders import domain_violations
+from storeledger.operators.task_sizes import dealt_by
 from storeledger.schema import FEEDS, SOURCE_KEYS
 
 # Columns a fact row must have, by table.
@@ -58,9 +59,11 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 def check_primary_key(raw_tables: dict[str, DataFrame]) -> DataFrame:
     """``table_name, key_value, row_count`` for key values on two or more rows,
     copies included; null keys are not reported."""
+    # Nearly all keys are unique, so counting them before the shuffle saves nothing.
     frames = [
-        df.filter(F.col(SOURCE_KEYS[name]).isNotNull())
-        .groupBy(F.col(SOURCE_KEYS[name]).alias("key_value"))
+        dealt_by(df.select(F.col(SOURCE_KEYS[name]).alias("key_value")), "key_value")
+        .filter(F.col("key_value").isNotNull())
+        .groupBy("key_value")
         .agg(F.count(F.lit(1)).alias("row_count"))
         .filter(F.col("row_count") > 1)
         .select(F.lit(name).alias("table_name"), "key_value", "row_count")

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from dataclasses import replace
 
+import pytest
 from pyspark.sql import functions as F
 
+from storeledger.operators import integrity, task_sizes
 from storeledger.plans import model
 from storeledger.schema import PURCHASE_LINES, PURCHASES
 from tests.golden import write_golden
@@ -20,3 +22,21 @@ def test_more_lines_make_more_tasks(spark, tmp_path, monkeypatch):
     sizes = [r["count"] for r in details.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 4000
     assert max(sizes) < 200
+
+
+@pytest.fixture
+def small_tasks(monkeypatch):
+    monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 100)
+
+
+def largest_task(rows) -> int:
+    return max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_repeated_keys_are_counted_in_small_tasks(spark, tmp_path, small_tasks):
+    sources = model.Retail.read(spark, write_golden(spark, str(tmp_path))).sources
+    lines = spark.createDataFrame([(i // 2, 1, 1, 1) for i in range(8000)], PURCHASE_LINES)
+    found = integrity.check_primary_key({"purchase_lines": lines, "purchases": sources.purchases})
+    repeated = found.where("table_name = 'purchase_lines'")
+    assert repeated.where("row_count = 2").count() == 4000
+    assert largest_task(repeated) < 200
