@@ -14,9 +14,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storeledger.operators.joins import unknown_ids
 from storeledger.operators.loaders import domain_violations
-from storeledger.operators.task_sizes import dealt_by
+from storeledger.operators.task_sizes import dealt_by, tasks_for
 from storeledger.schema import FEEDS, SOURCE_KEYS
 
 # Columns a fact row must have, by table.
@@ -75,15 +74,20 @@ def check_primary_key(raw_tables: dict[str, DataFrame]) -> DataFrame:
 def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     """``child_table, fk_column, row_id, missing_id`` for each non-null
     reference no parent row has; ``tables`` holds all five source tables. Copies
-    of a row count once. Any parent row counts, accepted or not."""
+    of a row count once. Any parent row counts, accepted or not.
+
+    Stores and articles are few, so Spark broadcasts them and their frequent ids
+    don't meet in one task. Lines and orders are both shuffled by order.
+    """
     frames = []
     for child, column, parent in REFERENCES:
-        refs = tables[child].filter(F.col(column).isNotNull())
-        # The few unknown ids are found among distinct referenced ones first,
-        # so a very frequent (and valid) id never meets a join on its own.
-        missing = unknown_ids(refs, column, tables[parent], SOURCE_KEYS[parent])
+        refs, known = tables[child], tables[parent].select(F.col(SOURCE_KEYS[parent]).alias("_known"))
+        if parent == "purchases":
+            tasks = tasks_for(refs)
+            refs, known = refs.repartition(tasks, column), known.repartition(tasks, "_known")
         frames.append(
-            refs.join(missing, F.col(column) == F.col("_unknown"), "left_semi").dropDuplicates()
+            refs.filter(F.col(column).isNotNull())
+            .join(known, F.col(column) == F.col("_known"), "left_anti").dropDuplicates()
             .select(F.lit(child).alias("child_table"), F.lit(column).alias("fk_column"),
                     F.col(SOURCE_KEYS[child]).alias("row_id"),
                     F.col(column).alias("missing_id")))

@@ -40,3 +40,12 @@ def test_repeated_keys_are_counted_in_small_tasks(spark, tmp_path, small_tasks):
     repeated = found.where("table_name = 'purchase_lines'")
     assert repeated.where("row_count = 2").count() == 4000
     assert largest_task(repeated) < 200
+
+
+def test_lines_without_order_are_found_in_small_tasks(spark, tmp_path, small_tasks):
+    sources = model.Retail.read(spark, write_golden(spark, str(tmp_path))).sources
+    lines = spark.createDataFrame([(i, 10**6 + i, None, 1) for i in range(4000)], PURCHASE_LINES)
+    tables = {name: sources.table(name) for name in ("shop_records", "shopper_records", "article_records", "purchases")}
+    found = integrity.check_foreign_keys({**tables, "purchase_lines": lines}).where("child_table = 'purchase_lines'")
+    assert found.count() == 4000
+    assert largest_task(found) < 200
