@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from storeledger.operators.dedupe import distinct_rows
 from storeledger.operators.generate import DEFAULT_SEED, generate_order_lines, generate_orders
 from storeledger.operators.loaders import load_articles, load_customers, load_stores, rejected_records
+from storeledger.operators.task_sizes import dealt_by
 from storeledger.schema import PURCHASES, TABLE_KEYS, TABLE_ORDER, TABLE_SCHEMAS, VIEW_NAME
 from storeledger.session import new_run_dir, path_exists
 from storeledger.sources.tables import RetailSources, read_source
@@ -64,10 +65,9 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, path: str) -> None:
     already hold (all columns equal, nulls equal), so a replayed batch adds
     nothing."""
     stored = read_table(spark, path, batch.schema)
-    same_row = reduce(lambda a, b: a & b, [
-        F.col(f"b.{c}").eqNullSafe(F.col(f"s.{c}")) for c in batch.columns])
-    new = (distinct_rows(batch).alias("b")
-           .join(stored.alias("s"), same_row, "left_anti"))
+    both = batch.withColumn("_held", F.lit(False)).unionByName(stored.withColumn("_held", F.lit(True)))
+    new = (dealt_by(both, *batch.columns).groupBy(*batch.columns)
+           .agg(F.bool_or("_held").alias("_held")).where("not _held"))
     append_rows(new.select(*batch.columns), path)
 
 

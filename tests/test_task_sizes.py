@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import integrity, task_sizes
-from storeledger.plans import model
+from storeledger.plans import catalog, model
 from storeledger.schema import PURCHASE_LINES, PURCHASES
 from tests.golden import write_golden
 
@@ -49,3 +49,11 @@ def test_lines_without_order_are_found_in_small_tasks(spark, tmp_path, small_tas
     found = integrity.check_foreign_keys({**tables, "purchase_lines": lines}).where("child_table = 'purchase_lines'")
     assert found.count() == 4000
     assert largest_task(found) < 200
+
+
+def test_new_rows_are_appended_in_small_tasks(spark, tmp_path, small_tasks):
+    rows = spark.createDataFrame([(i, i % 7, None) for i in range(4000)], PURCHASES)
+    stored = catalog.append_batches(spark, [rows, rows], str(tmp_path / "orders"), PURCHASES)
+    assert stored.count() == 4000
+    files = stored.groupBy(F.input_file_name()).count().collect()
+    assert max(r["count"] for r in files) < 200
