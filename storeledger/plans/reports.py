@@ -338,18 +338,21 @@ def articles_bought_together(details: DataFrame, k: int = 10) -> DataFrame:
     orders that have both.
 
     Pairs are formed inside each order, smaller id first, and counted map-side;
-    both directions are made from the counts.
+    both directions are made from the counts. An article's pair with itself counts
+    its orders. No other shares more, so it comes first among its companions.
     """
-    baskets = details.select("orderid", "articleid").distinct()
-    others = baskets.select("orderid", F.col("articleid").alias("companionid"))
-    pairs = (baskets.join(others, "orderid").filter(F.col("articleid") < F.col("companionid"))
+    baskets = details.groupBy("orderid").agg(F.sort_array(F.collect_set("articleid")).alias("_articles"))
+    each = baskets.select("_articles", F.posexplode("_articles").alias("_place", "articleid"))
+    pairs = (each.select("articleid", F.explode(F.slice("_articles", F.col("_place") + 1, F.size("_articles"))).alias("companionid"))
              .groupBy("articleid", "companionid").agg(F.count(F.lit(1)).alias("order_count")))
-    directions = F.array(F.struct(F.col("articleid").alias("a"), F.col("companionid").alias("b")),
-                         F.struct(F.col("companionid").alias("a"), F.col("articleid").alias("b")))
-    both = (pairs.select("order_count", F.explode(directions).alias("_pair"))
+    there = F.struct(F.col("articleid").alias("a"), F.col("companionid").alias("b"))
+    back = F.struct(F.col("companionid").alias("a"), F.col("articleid").alias("b"))
+    itself = F.col("articleid") == F.col("companionid")
+    both = (pairs.select("order_count", F.explode(F.when(itself, F.array(there)).otherwise(F.array(there, back))).alias("_pair"))
             .select(F.col("_pair.a").alias("articleid"), F.col("_pair.b").alias("companionid"), "order_count"))
-    closest = Window.partitionBy("articleid").orderBy(F.col("order_count").desc(), F.col("companionid"))
-    kept = both.withColumn("rank", F.row_number().over(closest)).filter(F.col("rank") <= k)
-    totals = baskets.groupBy("articleid").agg(F.count(F.lit(1)).alias("_orders"))
-    return kept.join(totals, "articleid").select(
-        "articleid", "rank", "companionid", "order_count", (F.col("order_count") / F.col("_orders")).alias("share"))
+    closest = Window.partitionBy("articleid").orderBy(
+        F.col("order_count").desc(), F.col("articleid") != F.col("companionid"), F.col("companionid"))
+    kept = both.withColumn("_place", F.row_number().over(closest)).filter(F.col("_place") <= k + 1)
+    orders = F.max("order_count").over(Window.partitionBy("articleid"))
+    return (kept.withColumn("share", F.col("order_count") / orders).filter(F.col("_place") > 1)
+            .select("articleid", (F.col("_place") - 1).alias("rank"), "companionid", "order_count", "share"))
