@@ -18,8 +18,11 @@ def migrate_from_dump(spark: SparkSession, dump_path: str, root: str, database:
     in the schema's order as text. What can't be read goes to ``unreadable`` under
     ``root`` as ``table_name, source``.
     """
-    read_dump(spark, dump_path).write.partitionBy("readable", "table_name").parquet(f"{root}/dump")
-    rows = spark.read.schema("fields array<string>, source string, readable boolean, table_name string").parquet(f"{root}/dump")
+    # Rows are kept once, as fields or as source, and unsorted: those of a table stand together in a dump.
+    read_dump(spark, dump_path).select(
+        "table_name", "readable", F.when(F.col("readable"), F.col("fields")).alias("fields"),
+        F.when(~F.col("readable"), F.col("source")).alias("source")).write.option("compression", "zstd").parquet(f"{root}/dump")
+    rows = spark.read.parquet(f"{root}/dump")
     rows.where("not readable").select("table_name", "source").write.parquet(f"{root}/unreadable")
     rows = rows.where("readable").drop("source", "readable")
     for table in TABLE_ORDER:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from storeledger.plans.migrate import migrate_from_dump
 
 DUMP = r"""-- Dump
@@ -31,3 +33,13 @@ def test_rows_come_back_and_the_rest_is_reported(spark, tmp_path):
     assert unread == {("stores", "(5,'no end);"), ("customers", "(2,'Bo','Ek','M',300)"), ("customers", "(3,'Bo','Ek')"), ("Others", "(1)")}
     assert [tuple(r) for r in spark.table("moved_by_test.order_details").select("orderid", "name", "price", "amount").collect()] == [(1, "Tea, black", 66, 2)]
     spark.sql("DROP DATABASE moved_by_test CASCADE")
+
+
+def test_readable_rows_are_kept_once(spark, tmp_path):
+    (tmp_path / "dump.sql").write_text(DUMP, encoding="utf-8")
+    root = str(tmp_path / "db")
+    migrate_from_dump(spark, str(tmp_path / "dump.sql"), root, "kept_by_test")
+    kept = spark.read.parquet(f"{root}/dump")
+    assert kept.count() == 12
+    assert kept.where((F.col("fields").isNull()) == (F.col("source").isNull())).count() == 0
+    spark.sql("DROP DATABASE kept_by_test CASCADE")
