@@ -7,9 +7,9 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from storeledger.operators import integrity, task_sizes
+from storeledger.operators import integrity, joins, task_sizes
 from storeledger.plans import catalog, model
-from storeledger.schema import PURCHASE_LINES, PURCHASES
+from storeledger.schema import PURCHASE_LINES, PURCHASES, SOURCE_SCHEMAS
 from tests.golden import write_golden
 
 
@@ -24,6 +24,40 @@ def test_more_lines_make_more_tasks(spark, tmp_path, monkeypatch):
     assert max(sizes) < 200
 
 
+@pytest.fixture
+def many_articles(spark, tmp_path, monkeypatch):
+    """Tables with too many articles to broadcast; article 1 is on half of the
+    4,000 lines, of which 50 are delivered twice and 8 name no article."""
+    monkeypatch.setattr(model, "LINES_PER_TASK", 100)
+    monkeypatch.setattr(model, "BROADCAST_ARTICLES", 10, raising=False)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    articles = [(i, f"article {i}", "5") for i in range(1, 500)]
+    lines = [(i, i // 2, 1 if i % 2 else (i % 500 or None), 1) for i in range(4000)]
+    sources = model.Retail.read(spark, write_golden(spark, str(tmp_path))).sources
+    yield replace(sources,
+                  article_records=spark.createDataFrame(articles, SOURCE_SCHEMAS["article_records"]),
+                  purchases=spark.createDataFrame([(i, 1, 1) for i in range(2000)], PURCHASES),
+                  purchase_lines=spark.createDataFrame(lines + lines[1:51], PURCHASE_LINES))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_lines_of_a_frequent_article_do_not_share_a_task(many_articles):
+    details = model.Retail(many_articles).details
+    assert largest_task(details) < 200
+    rows = details.collect()
+    assert len({r.ordersarticlesid for r in rows}) == len(rows) == 3992
+    assert all(r.orderid == r.order == r.ordersarticlesid // 2 and r.name == f"article {r.article}" for r in rows)
+
+
+def test_frequent_values_are_joined_in_small_tasks(many_articles):
+    articles = model.Retail(many_articles).articles
+    joined = joins.join_distinct_spread(many_articles.purchase_lines, "article", articles, "articleid",
+                                        tasks=40, spread_by="orderid", most=100)
+    assert joined.count() == 3992
+    assert largest_task(joined) < 200
+
+
 @pytest.fixture
 def small_tasks(monkeypatch):
     monkeypatch.setattr(task_sizes, "ROWS_PER_TASK", 100)
