@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import integrity, joins, task_sizes
-from storeledger.plans import catalog, model
+from storeledger.plans import catalog, model, reports
 from storeledger.schema import PURCHASE_LINES, PURCHASES, SOURCE_SCHEMAS
 from tests.golden import write_golden
 
@@ -50,6 +50,13 @@ def test_lines_of_a_frequent_article_do_not_share_a_task(many_articles):
     assert all(r.orderid == r.order == r.ordersarticlesid // 2 and r.name == f"article {r.article}" for r in rows)
 
 
+def test_units_are_whole_with_many_articles(many_articles):
+    retail = model.Retail(many_articles)
+    totals = reports.store_article_units(retail.details, retail.stores).collect()
+    assert {r.articleid: r.units for r in totals} == {1: 2000} | {i: 8 for i in range(2, 500, 2)}
+    assert all(r.storeid == 1 and r.cart_value == 5 * r.units for r in totals)
+
+
 def test_frequent_values_are_joined_in_small_tasks(many_articles):
     articles = model.Retail(many_articles).articles
     joined = joins.join_distinct_spread(many_articles.purchase_lines, "article", articles, "articleid",
