@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from storeledger.operators import integrity, joins, task_sizes
-from storeledger.plans import catalog, model, reports
+from storeledger.plans import catalog, jobs, model, reports
 from storeledger.schema import PURCHASE_LINES, PURCHASES, SOURCE_SCHEMAS
 from tests.golden import write_golden
 
@@ -57,6 +57,21 @@ def test_units_are_whole_with_many_articles(many_articles):
     assert all(r.storeid == 1 and r.cart_value == 5 * r.units for r in totals)
 
 
+def test_totals_of_many_pairs_are_added_up_in_small_tasks(spark, tmp_path, monkeypatch):
+    """4,000 pairs of a store and an article, made up for the test, each on two lines."""
+    monkeypatch.setattr(model, "LINES_PER_TASK", 100)
+    made_up = {"shop_records": [(i, f"store {i}", "1 Quay") for i in range(40)],
+               "article_records": [(i, f"article {i}", "5") for i in range(100)],
+               "purchases": [(i, i % 40, 1) for i in range(80)],
+               "purchase_lines": [(i, i % 80, i // 80, 1) for i in range(8000)]}
+    folder = write_golden(spark, str(tmp_path))
+    for name, rows in made_up.items():
+        spark.createDataFrame(rows, SOURCE_SCHEMAS[name]).write.mode("overwrite").parquet(f"{folder}/{name}.parquet")
+    totals = jobs.store_article_units(spark, folder)
+    assert {tuple(r) for r in totals.collect()} == {(s, a, 2, 2, 10) for s in range(40) for a in range(100)}
+    assert largest_task(totals) < 200
+
+
 def test_frequent_values_are_joined_in_small_tasks(many_articles):
     articles = model.Retail(many_articles).articles
     joined = joins.join_distinct_spread(many_articles.purchase_lines, "article", articles, "articleid",
